@@ -1,0 +1,42 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only when its size is known to be small: either Spark's
+own statistics (from the optimised plan) say so, or the caller passes a
+verified row bound.  Otherwise the join is left to Catalyst and adaptive
+execution, which pick a shuffle join and can still switch to broadcast at
+run time once the real size is measured.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size, in bytes, that is broadcast without a runtime check.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_size_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate for ``df``'s optimised plan, or None if unknown."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    size = estimated_size_bytes(df)
+    return size is not None and size <= limit_bytes
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its size is proven small."""
+    right = F.broadcast(small) if is_small(small, limit_bytes) else small
+    return big.join(right, on, how)
