@@ -59,7 +59,7 @@ def current_tags(tags: DataFrame) -> DataFrame:
 def recognised_tags(tags: DataFrame, classes: DataFrame) -> DataFrame:
     """Tags whose trimmed text equals a dictionary name, with that ``class_id``."""
     dictionary = classes.select(F.col("class_name").alias("_name"), "class_id")
-    trimmed = tags.withColumn("_tag", F.trim(F.col("tag"), " \t\r\n"))
+    trimmed = tags.withColumn("_tag", F.trim(F.col("tag"), F.lit(" \t\r\n")))
     joined = join_small(trimmed, dictionary, F.col("_tag") == F.col("_name"), "inner")
     return joined.drop("_tag", "_name")
 

@@ -49,7 +49,7 @@ def parse_json_column(line: Column, schema: T.StructType = FLOW_SCHEMA) -> tuple
     """Column expressions for (parsed struct, is_blank, is_malformed) of a text column."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     parsed = F.from_json(line, with_corrupt, JSON_OPTIONS)
-    blank = F.trim(line, " \t\r\n") == F.lit("")
+    blank = F.trim(line, F.lit(" \t\r\n")) == F.lit("")
     malformed = (
         ~blank
         & (
