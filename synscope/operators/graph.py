@@ -95,7 +95,7 @@ def subgraph_by_vertex_edge(vertices: DataFrame, edges: DataFrame, vertex_pred,
     e = edges.where(edge_pred)
     e = join_small(e, ids.withColumnRenamed("id", "src"), "src", "left_semi")
     e = join_small(e, ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    return kept, e
+    return kept, e.select(*edges.columns)
 
 
 def map_vertices(vertices: DataFrame, *cols: str) -> DataFrame:
@@ -110,8 +110,8 @@ def triplets(vertices: DataFrame, edges: DataFrame, attrs: list[str] | None = No
     attrs = VERTEX_ATTRS if attrs is None else attrs
     src = vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs])
     dst = vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
-    out = join_small(edges, src, "src", "left")
-    return join_small(out, dst, "dst", "left")
+    out = join_small(join_small(edges, src, "src", "left"), dst, "dst", "left")
+    return out.select(*edges.columns, *src.columns[1:], *dst.columns[1:])
 
 
 def aggregate_neighbours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
