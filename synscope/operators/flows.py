@@ -103,15 +103,21 @@ def host_second_features(flows: DataFrame) -> DataFrame:
     return keyed.groupBy("src_ip", "timestamp").agg(*feature_aggregates())
 
 
-def feature_aggregates() -> list[Column]:
+def _distinct(c: str, streaming: bool) -> Column:
+    # Streaming aggregations cannot run distinct aggregates; a per-key set of
+    # values (bounded by the value domain, e.g. 65536 ports) gives the same count.
+    return F.size(F.collect_set(c)) if streaming else F.count_distinct(c)
+
+
+def feature_aggregates(streaming: bool = False) -> list[Column]:
     """Aggregate expressions f1..f9 shared by the batch and streaming jobs."""
     return [
         _zero_sum("duration").alias("f1"),
         F.count_if(F.col("protocol").isNotNull() & (F.col("protocol") != 6)).cast("double").alias("f2"),
-        F.count_distinct("protocol").cast("double").alias("f3"),
-        F.count_distinct("dst_ip").cast("double").alias("f4"),
-        F.count_distinct("dst_port").cast("double").alias("f5"),
-        F.count_distinct("src_port").cast("double").alias("f6"),
+        _distinct("protocol", streaming).cast("double").alias("f3"),
+        _distinct("dst_ip", streaming).cast("double").alias("f4"),
+        _distinct("dst_port", streaming).cast("double").alias("f5"),
+        _distinct("src_port", streaming).cast("double").alias("f6"),
         F.count(F.lit(1)).cast("double").alias("f7"),
         _zero_sum("packet_count").alias("f8"),
         _zero_sum("byte_count").alias("f9"),
