@@ -108,7 +108,9 @@ def read_json_flow_files(spark: SparkSession, path: str | list[str], strict: boo
     Permissive by default: malformed lines come back as a row of nulls with
     the raw text in ``_corrupt_record`` and the run goes on; ``strict=True``
     fails on the first malformed line and rejects single quotes.  The source
-    file is kept in ``file_name``.
+    file is kept in ``file_name``.  Spark refuses a query over raw files that
+    reads only ``_corrupt_record``; select a data column alongside it (or
+    use the lines table and :func:`corrupt_lines`).
     """
     reader = spark.read.schema(FLOW_SCHEMA_WITH_CORRUPT)
     if strict:
