@@ -165,16 +165,26 @@ class TrainedModel:
         return list(self.model.coefficients.toArray())
 
 
-def _require_nonnegative(train: DataFrame) -> None:
-    bad = train.where(F.exists("features", lambda x: x < 0)).limit(1).count()
-    if bad:
+def label_summary(train: DataFrame) -> list[float]:
+    """Sorted distinct labels, checking in the same pass that no feature is negative.
+
+    One small aggregation per label; at most ``MAX_CLASSES`` rows reach the
+    driver.
+    """
+    per_label = train.where(F.col("label").isNotNull()).groupBy("label").agg(
+        F.min(F.array_min("features")).alias("lowest")
+    )
+    rows = per_label.limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    if any(r["lowest"] is not None and r["lowest"] < 0 for r in rows):
         raise ValueError("naive Bayes needs non-negative features; a negative value was found")
+    return sorted(float(r["label"]) for r in rows)
 
 
 def train_naive_bayes(train: DataFrame, smoothing: float = 1.0) -> TrainedModel:
     """Multinomial naive Bayes with Laplace smoothing over the train rows."""
-    labels = label_values(train)
-    _require_nonnegative(train)
+    labels = label_summary(train)
     data = with_vector(train).withColumn(_IDX, index_label(labels))
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol=_VEC, labelCol=_IDX)
     return TrainedModel(NAIVE_BAYES, nb.fit(data), labels)

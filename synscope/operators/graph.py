@@ -173,7 +173,7 @@ def pagerank(
     history = [delta]
     for _ in range(max_rounds):
         active = delta.where(F.col("delta") > tol)
-        msgs = active.join(weighted, active["id"] == weighted["src"]).groupBy(F.col("dst").alias("id")).agg(
+        msgs = join_small(active, weighted, active["id"] == weighted["src"]).groupBy(F.col("dst").alias("id")).agg(
             (F.sum(F.col("delta") * F.col("share")) * (1.0 - reset)).alias("delta")
         )
         msgs = msgs.checkpoint(eager=True)

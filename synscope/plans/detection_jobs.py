@@ -64,12 +64,30 @@ def dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ naive Bayes
 
-def _train_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.split_part(samples(spark, data_dir), "train")
+def prepared_samples(spark: SparkSession, sample_lines: DataFrame, run: str) -> DataFrame:
+    """Parse and split once; store the samples partitioned by part under ``run``.
+
+    Training passes over the train part several times and scoring reads the
+    test part; both read the stored table (pruned to their partition), so
+    the text is parsed once.
+    """
+    parted = clf.assign_split(smp.labelled_samples(sample_lines))
+    parted.write.mode("overwrite").partitionBy("split").parquet(f"{run}/samples")
+    return spark.read.parquet(f"{run}/samples")
+
+
+def _parts(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame, str]:
+    run = new_run_dir(spark, job)
+    stored = prepared_samples(spark, _sample_lines(spark, data_dir), run)
+    return _part(stored, "train"), _part(stored, "test"), run
 
 
-def _test_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.split_part(samples(spark, data_dir), "test")
+def _part(stored: DataFrame, name: str) -> DataFrame:
+    return stored.where(F.col("split") == name).drop("split")
+
+
+def _train_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _parts(spark, data_dir, "train_part")[0]
 
 
 def _naive_bayes(spark: SparkSession, data_dir: str) -> clf.TrainedModel:
@@ -90,8 +108,9 @@ def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes predictions for the test part, with labels."""
-    model = _naive_bayes(spark, data_dir)
-    return clf.score(model, _test_part(spark, data_dir)).select(*SCORED_COLUMNS)
+    train_rows, test_rows, _ = _parts(spark, data_dir, "score_samples")
+    model = clf.train_naive_bayes(train_rows)
+    return clf.score(model, test_rows).select(*SCORED_COLUMNS)
 
 
 def correct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +158,10 @@ def score_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save naive Bayes, reload it, and score the test part with the copy."""
-    path = f"{new_run_dir(spark, 'score_saved_model')}/model"
-    _naive_bayes(spark, data_dir).save(path)
-    reloaded = clf.TrainedModel.load(spark, path)
-    return clf.score(reloaded, _test_part(spark, data_dir)).select(*SCORED_COLUMNS)
+    train_rows, test_rows, run = _parts(spark, data_dir, "score_saved_model")
+    clf.train_naive_bayes(train_rows).save(f"{run}/model")
+    reloaded = clf.TrainedModel.load(spark, f"{run}/model")
+    return clf.score(reloaded, test_rows).select(*SCORED_COLUMNS)
 
 
 # ------------------------------------------------------------ linear models
@@ -172,12 +191,10 @@ def run_detection_job(spark: SparkSession, sample_lines: DataFrame, algorithm: s
     """
     algo = clf.algorithm_for(algorithm)
     _write_invalid(spark, sample_lines, run)
-    parted = clf.assign_split(smp.labelled_samples(sample_lines))
+    stored = prepared_samples(spark, sample_lines, run)
     if algo != clf.NAIVE_BAYES:
-        clf.rejected_labels(parted).write.mode("overwrite").parquet(f"{run}/rejected")
-        parted = clf.binary_only(parted)
-    parted.write.mode("overwrite").partitionBy("split").parquet(f"{run}/samples")
-    stored = spark.read.parquet(f"{run}/samples")
+        clf.rejected_labels(stored).write.mode("overwrite").parquet(f"{run}/rejected")
+        stored = clf.binary_only(stored)
     train_rows = stored.where(F.col("split") == "train").drop("split")
     test_rows = stored.where(F.col("split") == "test").drop("split")
     model = clf.train(train_rows, algo)

@@ -36,28 +36,29 @@ def _skipped(t: Column) -> Column:
     return (t == "") | t.startswith("#")
 
 
+def libsvm_line_pattern(width: int) -> str:
+    """Regex for a trimmed valid LibSVM line with indices 1..``width``.
+
+    One optional group per index, in index order, so a match guarantees
+    indices in range and strictly ascending; absent indices are zeros.
+    """
+    pairs = "".join(rf"( +0*{j}:{NUMBER})?" for j in range(1, width + 1))
+    return rf"^{NUMBER}{pairs}$"
+
+
 def _libsvm_parts(t: Column, width: int) -> tuple[Column, Column, Column]:
-    """(label, features array, is_valid) for one trimmed LibSVM line."""
-    tokens = F.split(t, " +")
-    label_tok = F.element_at(tokens, 1)
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(_LIBSVM_PAIR))
-    indices = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    values = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    in_range = F.forall(indices, lambda i: i.isNotNull() & (i >= 1) & (i <= width))
-    ascending = F.forall(
-        F.sequence(F.lit(2), F.greatest(F.size(indices), F.lit(2))),
-        lambda k: (F.size(indices) < 2) | (F.element_at(indices, k) > F.element_at(indices, k - 1)),
-    )
-    valid = label_tok.rlike(f"^{NUMBER}$") & pairs_ok & in_range & ascending
-    zipped = F.arrays_zip(indices.alias("i"), values.alias("v"))
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda j: F.aggregate(
-            F.filter(zipped, lambda z: z["i"] == j), F.lit(0.0), lambda acc, z: acc + z["v"]
-        ),
-    )
-    return label_tok.try_cast("double"), features, valid
+    """(label, features array, is_valid) for one trimmed LibSVM line.
+
+    Plain regular expressions only, so the whole parse stays inside
+    generated code.
+    """
+    valid = t.rlike(libsvm_line_pattern(width))
+    label = F.regexp_extract(t, rf"^({NUMBER})", 1)
+    values = [
+        F.coalesce(F.regexp_extract(t, rf" 0*{j}:({NUMBER})", 1).try_cast("double"), F.lit(0.0))
+        for j in range(1, width + 1)
+    ]
+    return label.try_cast("double"), F.array(*values), valid
 
 
 def _dense_parts(t: Column) -> tuple[Column, Column, Column]:
