@@ -178,3 +178,31 @@ def stream_ddos_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = msg.valid_flows(msg.parse_flow_messages(_messages(spark, data_dir)))
     scores = score_stream(spark, feature_stream(flows), model, run)
     return scores.select("src_ip", "timestamp", "prediction")
+
+
+# ------------------------------------------------------------ SYN floods
+
+SYN_RATES_SCHEMA = "dst_ip string, timestamp bigint, event_time timestamp, syn_flows bigint, sources int, packets bigint"
+
+
+def syn_rates_stream(flows: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """SYN-only TCP flows, distinct sources and packets per target and second."""
+    syn = flows.where(
+        (F.col("protocol") == 6) & (F.col("tcp_flags") == 2) & F.col("dst_ip").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    timed = msg.with_event_time(syn, lateness)
+    return timed.groupBy("dst_ip", "timestamp", "event_time").agg(
+        F.count(F.lit(1)).alias("syn_flows"),
+        F.size(F.collect_set("src_ip")).alias("sources"),
+        F.coalesce(F.sum("packet_count"), F.lit(0)).cast("long").alias("packets"),
+    )
+
+
+def stream_syn_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flood signal on the stream: SYN-only flows and distinct sources per target and second."""
+    run = new_run_dir(spark, "stream_syn_flow_rates")
+    flows = msg.valid_flows(msg.parse_flow_messages(_messages(spark, data_dir)))
+    q = msg.start_upsert_sink(syn_rates_stream(flows), f"{run}/syn", f"{run}/checkpoint", available_now=True)
+    q.awaitTermination()
+    latest = msg.latest_rows(_batches(spark, f"{run}/syn", SYN_RATES_SCHEMA), ["dst_ip", "timestamp"])
+    return latest.select("dst_ip", "timestamp", "syn_flows", F.col("sources").cast("long").alias("sources"), "packets")

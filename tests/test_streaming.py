@@ -124,3 +124,10 @@ def test_scoring_equals_batch(spark):
     feats = flow_ops.host_second_features(_batch_flows(spark))
     batch = clf.score(model, feats.withColumn("features", F.array(*[f"f{i}" for i in range(1, 10)])))
     assert _table(streamed) == _table(batch.select("src_ip", "timestamp", "prediction"))
+
+
+def test_syn_rates_equal_batch(spark):
+    streamed = stream_jobs.stream_syn_flow_rates(spark, data_dir("sf0.01"))
+    batch = flow_ops.syn_flow_rates(_batch_flows(spark))
+    assert streamed.count() > 0
+    assert _table(streamed) == _table(batch.select(*streamed.columns))
