@@ -256,3 +256,129 @@ def host_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         "prediction",
         (F.col("prediction") == lab.ATTACK_LABEL).alias("is_attack"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the same tables that state what the naive Bayes
+# reports return: parse the sample lines, split by key, fit by the closed
+# formulas and score by argmax (ties to the smallest label).
+
+_N = smp.NUMBER
+_FEATURES_SQL = ", ".join(
+    f"coalesce(TRY_CAST(regexp_extract(t, ' 0*{j}:({_N})', 1) AS DOUBLE), 0)" for j in range(1, 10)
+)
+
+SAMPLES_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, trim(line, ' ') AS t FROM sample_lines
+), libsvm AS (
+  SELECT file_name, line_no, CAST(regexp_extract(t, '^({_N})', 1) AS DOUBLE) AS label, [{_FEATURES_SQL}] AS features
+  FROM lines
+  WHERE ends_with(file_name, '.libsvm') AND t <> '' AND NOT starts_with(t, '#')
+    AND regexp_full_match(t, '{smp.libsvm_line_pattern(9)[1:-1]}')
+), dense AS (
+  SELECT file_name, line_no,
+         CAST(trim(CASE WHEN starts_with(t, '(') THEN regexp_extract(t, '^\\(([^,]*),', 1)
+                        ELSE split_part(t, ',', 1) END) AS DOUBLE) AS label,
+         list_transform(CASE WHEN starts_with(t, '(') THEN string_split(regexp_extract(t, '\\[(.*)\\]', 1), ',')
+                             ELSE string_split_regex(trim(regexp_extract(t, '^[^,]*,(.*)$', 1)), ' +') END,
+                        lambda x: CAST(trim(x) AS DOUBLE)) AS features
+  FROM lines
+  WHERE ends_with(file_name, '.txt') AND t <> '' AND NOT starts_with(t, '#')
+    AND (regexp_full_match(t, '{smp._DENSE_PLAIN[1:-1]}') OR regexp_full_match(t, '{smp._DENSE_PAREN[1:-1]}'))
+)
+SELECT * FROM libsvm UNION ALL SELECT * FROM dense
+"""
+
+LIBSVM_SAMPLE_SCAN_SQL = f"SELECT * FROM ({SAMPLES_SQL}) WHERE ends_with(file_name, '.libsvm')"
+
+DENSE_SAMPLE_SCAN_SQL = f"SELECT * FROM ({SAMPLES_SQL}) WHERE ends_with(file_name, '.txt')"
+
+DATASET_SPLIT_SQL = f"""
+SELECT file_name, line_no, label,
+       CASE WHEN substr(md5('11:' || file_name || ':' || CAST(line_no AS VARCHAR)), 1, 4) < 'b333' THEN 'train'
+            WHEN substr(md5('11:' || file_name || ':' || CAST(line_no AS VARCHAR)), 1, 4) < 'e666' THEN 'test'
+            ELSE 'holdout' END AS split
+FROM ({SAMPLES_SQL}) WHERE len(features) = 9
+"""
+
+_SPLIT_FEATURES_SQL = f"""
+SELECT s.*, d.split FROM ({SAMPLES_SQL}) s JOIN ({DATASET_SPLIT_SQL}) d USING (file_name, line_no)
+"""
+
+CLASS_PRIORS_SQL = f"""
+WITH tr AS (SELECT * FROM ({_SPLIT_FEATURES_SQL}) WHERE split = 'train'),
+     n AS (SELECT count(*) AS big_n, count(DISTINCT label) AS c FROM tr)
+SELECT label, ln((count(*) + 1) / (max(big_n) + max(c))) AS log_prior
+FROM tr CROSS JOIN n GROUP BY label
+"""
+
+TRAIN_NAIVE_BAYES_SQL = f"""
+WITH tr AS (SELECT * FROM ({_SPLIT_FEATURES_SQL}) WHERE split = 'train'),
+     cells AS (SELECT label, j AS feature, sum(features[j]) AS s
+               FROM tr CROSS JOIN range(1, 10) r(j) GROUP BY label, j),
+     tot AS (SELECT label, sum(s) AS total FROM cells GROUP BY label)
+SELECT c.label, CAST(c.feature AS INTEGER) AS feature, p.log_prior, ln((c.s + 1) / (t.total + 9)) AS theta
+FROM cells c JOIN tot t USING (label) JOIN ({CLASS_PRIORS_SQL}) p USING (label)
+"""
+
+SCORE_SAMPLES_SQL = f"""
+WITH te AS (SELECT * FROM ({_SPLIT_FEATURES_SQL}) WHERE split = 'test'),
+     model AS ({TRAIN_NAIVE_BAYES_SQL}),
+     scores AS (
+       SELECT te.file_name, te.line_no, te.label AS y, m.label AS c,
+              max(m.log_prior) + sum(te.features[m.feature] * m.theta) AS score
+       FROM te CROSS JOIN model m GROUP BY te.file_name, te.line_no, te.label, m.label)
+SELECT file_name, line_no, y AS label, c AS prediction
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY score DESC, c ASC) AS rn FROM scores)
+WHERE rn = 1
+"""
+
+CORRECT_PREDICTIONS_SQL = f"SELECT * FROM ({SCORE_SAMPLES_SQL}) WHERE prediction = label"
+PREDICTED_ATTACKS_SQL = f"SELECT * FROM ({SCORE_SAMPLES_SQL}) WHERE prediction = 1"
+TRUE_POSITIVES_SQL = f"SELECT * FROM ({SCORE_SAMPLES_SQL}) WHERE prediction = 1 AND label = 1"
+LABELLED_ATTACKS_SQL = f"SELECT * FROM ({SCORE_SAMPLES_SQL}) WHERE label = 1"
+FALSE_POSITIVES_SQL = f"SELECT * FROM ({SCORE_SAMPLES_SQL}) WHERE prediction = 1 AND label = 0"
+
+PREDICTION_ACCURACY_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE prediction = label) AS correct,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE prediction = label) / count(*) END AS accuracy_pct
+FROM ({SCORE_SAMPLES_SQL})
+"""
+
+OVERALL_PRECISION_SQL = f"""
+SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label) / count(*) END AS overall_precision
+FROM ({SCORE_SAMPLES_SQL})
+"""
+
+DETECTION_REPORT_SQL = f"""
+SELECT CASE WHEN count(*) > 0 THEN 100.0 * (count(*) - count(*) FILTER (WHERE prediction <> label)) / count(*) END
+         AS accuracy_pct,
+       count(*) AS total,
+       count(*) FILTER (WHERE label = 1) AS labelled,
+       count(*) FILTER (WHERE prediction = 1) AS predicted,
+       count(*) FILTER (WHERE prediction = 1 AND label = 1) AS true_pos,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS false_pos,
+       count(*) FILTER (WHERE prediction <> label) AS errors
+FROM ({SCORE_SAMPLES_SQL})
+"""
+
+ACCURACY_TEXT_SQL = f"""
+SELECT accuracy_pct,
+       CAST(CAST(round(CAST(accuracy_pct AS DECIMAL(38, 10)), 4) AS DECIMAL(38, 4)) AS VARCHAR) || '%' AS accuracy_text
+FROM ({DETECTION_REPORT_SQL})
+"""
+
+SCORE_PROBES_SQL = f"""
+WITH model AS ({TRAIN_NAIVE_BAYES_SQL}),
+     ok AS (SELECT * FROM probes
+            WHERE features IS NOT NULL AND len(features) = 9
+              AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND x >= 0))),
+     scores AS (
+       SELECT ok.probe_id, m.label AS c, max(m.log_prior) + sum(ok.features[m.feature] * m.theta) AS score
+       FROM ok CROSS JOIN model m GROUP BY ok.probe_id, m.label),
+     best AS (SELECT probe_id, c FROM (
+       SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY score DESC, c ASC) AS rn FROM scores) WHERE rn = 1)
+SELECT p.probe_id, p.src_ip, best.c AS prediction FROM probes p LEFT JOIN best USING (probe_id)
+"""

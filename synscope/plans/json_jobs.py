@@ -84,6 +84,8 @@ def json_port_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_COLUMNS = ["file_name", "line_no", "event_date", *FLOW_COLUMNS]
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def ingest_partitioned(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
     """Land flow lines as a table partitioned by UTC day, quarantining malformed lines.
@@ -95,11 +97,13 @@ def ingest_partitioned(spark: SparkSession, lines: DataFrame, table_dir: str) ->
     """
     valid, bad = land_lines(spark, lines, f"{table_dir}/_staging")
     dated = valid.withColumn("event_date", F.to_date(F.timestamp_seconds("timestamp")))
+    # No shuffle by day: each task writes its own rows of each day, so a busy
+    # day is spread over all tasks; files are capped in rows.
     (
         dated.select(*INGEST_COLUMNS)
-        .repartition("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("event_date")
         .parquet(f"{table_dir}/flows")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from synscope.plans import flow_reports, graph_jobs, tag_jobs, word_jobs
+from synscope.plans import detection_jobs, flow_reports, graph_jobs, tag_jobs, word_jobs
 from tests.conftest import data_dir, duck, rows_of, same_bag, sql_rows
 
 CASES = [
@@ -35,6 +35,15 @@ CASES = [
     (word_jobs.udf_string_length, word_jobs.UDF_STRING_LENGTH_SQL),
     (word_jobs.udaf_row_count, word_jobs.UDAF_ROW_COUNT_SQL),
     (word_jobs.word_stats, word_jobs.WORD_STATS_SQL),
+    (detection_jobs.libsvm_sample_scan, detection_jobs.LIBSVM_SAMPLE_SCAN_SQL),
+    (detection_jobs.dataset_split, detection_jobs.DATASET_SPLIT_SQL),
+    (detection_jobs.class_priors, detection_jobs.CLASS_PRIORS_SQL),
+    (detection_jobs.train_naive_bayes, detection_jobs.TRAIN_NAIVE_BAYES_SQL),
+    (detection_jobs.score_samples, detection_jobs.SCORE_SAMPLES_SQL),
+    (detection_jobs.false_positives, detection_jobs.FALSE_POSITIVES_SQL),
+    (detection_jobs.detection_report, detection_jobs.DETECTION_REPORT_SQL),
+    (detection_jobs.accuracy_text, detection_jobs.ACCURACY_TEXT_SQL),
+    (detection_jobs.score_probes, detection_jobs.SCORE_PROBES_SQL),
 ]
 
 ORDERED = {flow_reports.port_fanout_sorted, flow_reports.flow_preview}
@@ -51,3 +60,20 @@ def test_matches_reference_sql(spark, folder, query, sql):
         assert got == expected
     else:
         assert same_bag(got, expected)
+
+
+def test_dense_lines_match_reference_sql(spark):
+    import duckdb
+    import pandas as pd
+
+    from synscope.sources import samples as smp
+
+    # Made-up dense sample lines in both forms, with comments, blanks and bad lines.
+    texts = ["1,2 3 4 5 6 7 8 9 10", "(0,[1.5,2,3,4,5,6,7,8,9])", "# c", "", "1,", "0, 5 6", "(1,[a])", "  2,1 1 1  "]
+    pdf = pd.DataFrame({"file_name": "d.txt", "line_no": range(1, len(texts) + 1), "line": texts})
+    lines = spark.createDataFrame(pdf)
+    got = sorted((r.line_no, r.label, tuple(r.features)) for r in smp.dense_samples(lines).collect())
+    con = duckdb.connect()
+    con.register("sample_lines", pdf)
+    exp = sorted((r[1], r[2], tuple(r[3])) for r in con.execute(detection_jobs.DENSE_SAMPLE_SCAN_SQL).fetchall())
+    assert got == exp and len(got) == 4
