@@ -153,6 +153,41 @@ def neighbour_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- pagerank
 
+def _pagerank_sql(ids_sql: str, edges_sql: str) -> str:
+    """Delta-propagation PageRank as a recursive query: one step per round."""
+    return f"""
+WITH RECURSIVE v AS ({ids_sql}), e AS ({edges_sql}),
+deg AS (SELECT src, count(*) AS d FROM e GROUP BY src),
+w AS (SELECT e.src, e.dst, 1.0 / deg.d AS share FROM e JOIN deg USING (src)),
+pr(step, id, delta) AS (
+  SELECT 0, id, CAST(0.15 AS DOUBLE) FROM v
+  UNION ALL
+  SELECT pr.step + 1, w.dst, 0.85 * sum(pr.delta * w.share)
+  FROM pr JOIN w ON pr.id = w.src
+  WHERE pr.delta > 1e-5
+  GROUP BY pr.step, w.dst
+)
+SELECT id, sum(delta) AS rank FROM pr GROUP BY id
+"""
+
+
+_CALL_IDS_SQL = "SELECT sub_id AS id FROM subscribers UNION SELECT caller FROM call_links UNION SELECT callee FROM call_links"
+
+PAGERANK_SQL = _pagerank_sql(_CALL_IDS_SQL, "SELECT caller AS src, callee AS dst FROM call_links")
+
+PAGERANK_NORMALIZED_SQL = f"""
+SELECT id, rank * count(*) OVER () / sum(rank) OVER () AS rank FROM ({PAGERANK_SQL})
+"""
+
+RANKS_WITH_NAMES_SQL = f"SELECT s.name, r.rank FROM subscribers s JOIN ({PAGERANK_SQL}) r ON s.sub_id = r.id"
+
+HOST_PAGERANK_SQL = _pagerank_sql(
+    "SELECT src_ip AS id FROM flow_records WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL "
+    "UNION SELECT dst_ip FROM flow_records WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL",
+    "SELECT DISTINCT src_ip AS src, dst_ip AS dst FROM flow_records WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL",
+).replace("SELECT id, sum(delta) AS rank", "SELECT id AS ip, sum(delta) AS rank")
+
+
 def _call_graph_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = _graph(spark, data_dir)
     return g.pagerank(spark, vertices.select("id"), edges)
@@ -229,6 +264,20 @@ def call_graph_report(spark: SparkSession, subscribers: DataFrame, links: DataFr
     return write_and_reload(spark, report, f"{run}/report")
 
 
+CALL_GRAPH_REPORT_SQL = f"""
+SELECT v.id,
+       coalesce(i.in_degree, 0) AS in_degree,
+       coalesce(o.out_degree, 0) AS out_degree,
+       coalesce(i.in_degree, 0) + coalesce(o.out_degree, 0) AS degree,
+       n.callers, n.total_age, CAST(n.total_age // n.callers AS BIGINT) AS avg_age, r.rank
+FROM ({GRAPH_BUILD_SQL}) v
+LEFT JOIN ({IN_DEGREES_SQL}) i USING (id)
+LEFT JOIN ({OUT_DEGREES_SQL}) o USING (id)
+LEFT JOIN ({AGGREGATE_NEIGHBOURS_SQL}) n USING (id)
+LEFT JOIN ({PAGERANK_SQL}) r USING (id)
+"""
+
+
 def call_graph_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     subs, links = _inputs(spark, data_dir)
     return call_graph_report(spark, subs, links, new_run_dir(spark, "call_graph_report_job"))

@@ -35,6 +35,11 @@ CASES = [
     (word_jobs.udf_string_length, word_jobs.UDF_STRING_LENGTH_SQL),
     (word_jobs.udaf_row_count, word_jobs.UDAF_ROW_COUNT_SQL),
     (word_jobs.word_stats, word_jobs.WORD_STATS_SQL),
+    (graph_jobs.pagerank, graph_jobs.PAGERANK_SQL),
+    (graph_jobs.pagerank_normalized, graph_jobs.PAGERANK_NORMALIZED_SQL),
+    (graph_jobs.ranks_with_names, graph_jobs.RANKS_WITH_NAMES_SQL),
+    (graph_jobs.host_pagerank, graph_jobs.HOST_PAGERANK_SQL),
+    (graph_jobs.call_graph_report_job, graph_jobs.CALL_GRAPH_REPORT_SQL),
     (detection_jobs.libsvm_sample_scan, detection_jobs.LIBSVM_SAMPLE_SCAN_SQL),
     (detection_jobs.dataset_split, detection_jobs.DATASET_SPLIT_SQL),
     (detection_jobs.class_priors, detection_jobs.CLASS_PRIORS_SQL),
