@@ -70,6 +70,14 @@ def flow_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flow_preview(_flows(spark, data_dir))
 
 
+FLOW_SCHEMA_DESCRIBE_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS ordinal, column_name AS col_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'flow_records'
+ORDER BY ordinal_position
+"""
+
+
 def flow_schema_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and types of the flow table in table order."""
     return describe_table(spark, _flows(spark, data_dir))
@@ -197,6 +205,23 @@ def host_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges
 
 
+# The merge keeps, per key, the largest row by packets, bytes and used, then by
+# the remaining columns in table order (nulls lowest), which makes ties exact.
+FLOW_DEDUP_UPSERT_SQL = """
+SELECT timestamp, time, src_ip, src_port, dst_ip, dst_port, protocol, tcp_flags, packet_count, byte_count,
+       duration, src_mac, dst_mac, eth_type, vlantag, direction, datapath, used
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY timestamp, src_ip, src_port, dst_ip, dst_port, protocol
+    ORDER BY packet_count DESC NULLS LAST, byte_count DESC NULLS LAST, used DESC NULLS LAST,
+             time DESC NULLS LAST, tcp_flags DESC NULLS LAST, duration DESC NULLS LAST, src_mac DESC NULLS LAST,
+             dst_mac DESC NULLS LAST, eth_type DESC NULLS LAST, vlantag DESC NULLS LAST,
+             direction DESC NULLS LAST, datapath DESC NULLS LAST) AS rn
+  FROM flow_records)
+WHERE rn = 1
+"""
+
+
 def flow_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all flow records into an empty keyed table: one current row per flow key."""
     run = new_run_dir(spark, "flow_dedup_upsert")

@@ -18,6 +18,8 @@ CASES = [
     (flow_reports.flow_time_consistency, flow_reports.FLOW_TIME_CONSISTENCY_SQL),
     (flow_reports.approx_top_talkers, flow_reports.APPROX_TOP_TALKERS_SQL),
     (flow_reports.host_graph_build, flow_reports.HOST_GRAPH_BUILD_SQL),
+    (flow_reports.flow_schema_describe, flow_reports.FLOW_SCHEMA_DESCRIBE_SQL),
+    (flow_reports.flow_dedup_upsert, flow_reports.FLOW_DEDUP_UPSERT_SQL),
     (graph_jobs.graph_build, graph_jobs.GRAPH_BUILD_SQL),
     (graph_jobs.graph_size, graph_jobs.GRAPH_SIZE_SQL),
     (graph_jobs.in_degrees, graph_jobs.IN_DEGREES_SQL),
@@ -51,7 +53,7 @@ CASES = [
     (detection_jobs.score_probes, detection_jobs.SCORE_PROBES_SQL),
 ]
 
-ORDERED = {flow_reports.port_fanout_sorted, flow_reports.flow_preview}
+ORDERED = {flow_reports.port_fanout_sorted, flow_reports.flow_preview, flow_reports.flow_schema_describe}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
