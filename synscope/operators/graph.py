@@ -30,16 +30,22 @@ def resolve_vertices(subscribers: DataFrame, links: DataFrame) -> DataFrame:
 
     A repeated id takes its smallest (name, carrier, gender, age), compared
     field by field with null smallest and text by code point; endpoints
-    missing from ``subscribers`` get null attributes.  One aggregation over
-    the union of both inputs: ``min`` skips the null structs contributed by
-    the link endpoints, so no separate join is needed.
+    missing from ``subscribers`` get null attributes.
+
+    The id list is a hash ``distinct`` over both link ends (partial
+    aggregation per task, so a hub costs one row per task).  The attribute
+    choice, a ``min`` over a struct that Spark plans as a sort-based
+    aggregate, runs over the subscriber table only, never over the links.
     """
     attrs = F.struct(*VERTEX_ATTRS)
-    null_attrs = F.lit(None).cast(subscribers.select(attrs.alias("a")).schema["a"].dataType)
-    subs = subscribers.select(F.col("sub_id").alias("id"), attrs.alias("a"))
-    ends = links.select(F.explode(F.array("caller", "callee")).alias("id"), null_attrs.alias("a"))
-    best = subs.unionByName(ends).groupBy("id").agg(F.min("a").alias("a"))
-    return best.select("id", *[F.col(f"a.{c}").alias(c) for c in VERTEX_ATTRS])
+    best = subscribers.groupBy(F.col("sub_id").alias("id")).agg(F.min(attrs).alias("a"))
+    ids = (
+        subscribers.select(F.col("sub_id").alias("id"))
+        .unionByName(links.select(F.explode(F.array("caller", "callee")).alias("id")))
+        .distinct()
+    )
+    joined = join_small(ids, best, "id", "left")
+    return joined.select("id", *[F.col(f"a.{c}").alias(c) for c in VERTEX_ATTRS])
 
 
 def graph_size(subscribers: DataFrame, links: DataFrame) -> DataFrame:
