@@ -156,6 +156,28 @@ def score_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.score(model, probes).select("probe_id", "src_ip", "prediction")
 
 
+def probe_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each probe's naive Bayes prediction beside its source's current threat class.
+
+    ``tag_class`` is the class id of the source address's latest recognised
+    tag (null when the address has none); ``agrees`` compares it with the
+    prediction (null when either is missing).  Measures how often the model
+    and the threat feeds say the same thing.
+    """
+    model = _naive_bayes(spark, data_dir)
+    probes = read_table(spark, data_dir, "probes")
+    scored = clf.score(model, probes).select("probe_id", "src_ip", "prediction")
+    classes = lab.source_classes(read_table(spark, data_dir, "threat_tags"), read_table(spark, data_dir, "attack_classes"))
+    joined = scored.join(classes, "src_ip", "left")
+    return joined.select(
+        "probe_id",
+        "src_ip",
+        "prediction",
+        F.col("class_id").cast("int").alias("tag_class"),
+        (F.col("prediction") == F.col("class_id").cast("double")).alias("agrees"),
+    )
+
+
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save naive Bayes, reload it, and score the test part with the copy."""
     train_rows, test_rows, run = _parts(spark, data_dir, "score_saved_model")
@@ -382,3 +404,13 @@ WITH model AS ({TRAIN_NAIVE_BAYES_SQL}),
        SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY score DESC, c ASC) AS rn FROM scores) WHERE rn = 1)
 SELECT p.probe_id, p.src_ip, best.c AS prediction FROM probes p LEFT JOIN best USING (probe_id)
 """
+
+PROBE_TAG_AGREEMENT_SQL = f"""
+WITH scored AS ({SCORE_PROBES_SQL}),
+     rec AS (SELECT t.src_ip, t.tagged_at, t.tag_id, c.class_id
+             FROM threat_tags t JOIN attack_classes c ON trim(t.tag, ' \t\r\n') = c.class_name),
+     cls AS (SELECT src_ip, arg_max(class_id, (tagged_at, tag_id)) AS class_id FROM rec GROUP BY src_ip)
+SELECT s.probe_id, s.src_ip, s.prediction, CAST(cls.class_id AS INTEGER) AS tag_class,
+       s.prediction = CAST(cls.class_id AS DOUBLE) AS agrees
+FROM scored s LEFT JOIN cls ON s.src_ip = cls.src_ip
+"""

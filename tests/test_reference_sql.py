@@ -51,6 +51,7 @@ CASES = [
     (detection_jobs.detection_report, detection_jobs.DETECTION_REPORT_SQL),
     (detection_jobs.accuracy_text, detection_jobs.ACCURACY_TEXT_SQL),
     (detection_jobs.score_probes, detection_jobs.SCORE_PROBES_SQL),
+    (detection_jobs.probe_tag_agreement, detection_jobs.PROBE_TAG_AGREEMENT_SQL),
 ]
 
 ORDERED = {flow_reports.port_fanout_sorted, flow_reports.flow_preview, flow_reports.flow_schema_describe}
