@@ -33,13 +33,14 @@ def kafka_messages(
     spark: SparkSession,
     brokers: str | list[str],
     topics: str | list[str],
-    starting_offsets: str = "latest",
+    starting_offsets: str = "earliest",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topics`` on ``brokers`` (needs the Kafka connector on the classpath).
 
-    With ``starting_offsets='latest'`` a first start reads only new
-    messages; afterwards the checkpoint decides where each restart resumes.
+    A first start reads the topic from its first offset (pass ``'latest'``
+    to skip what is already there); afterwards the checkpoint decides where
+    each restart resumes.
     """
     reader = (
         spark.readStream.format("kafka")
