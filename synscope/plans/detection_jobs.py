@@ -245,13 +245,17 @@ def svm_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------- features from raw flows
 
 def host_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label per-source, per-second flow features by threat tags and flag attackers.
-
-    Features come from the flow records (as the classifiers' nine inputs);
-    each (source, second) takes the class id of the source's current
-    recognised threat tag, untagged sources counting as benign (0).  Naive
-    Bayes is trained on the train part of the keyed split and every row is
-    scored; ``is_attack`` marks seconds predicted as the attack class.
+    """Label per-source, per-second flow features by threat tags and flag attacking sources.
+
+    Features come from the flow records (the classifiers' nine inputs); each
+    (source, second) is labelled 1 when the source's current recognised
+    threat tag is the DDoS class and 0 otherwise (other classes and untagged
+    sources), so the model separates denial-of-service traffic from the rest.  Naive Bayes is
+    trained on the train part of the keyed split, every second is scored
+    (written to ``scores/`` in the run folder), and the result has one row
+    per source: its tag class, scored seconds, seconds predicted as the
+    attack class, and ``flagged`` when most of its seconds are predicted as
+    attacks (a single noisy second does not flag a source).
     """
     flows = read_table(spark, data_dir, "flow_records")
     tags = read_table(spark, data_dir, "threat_tags")
@@ -261,7 +265,8 @@ def host_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = feats.join(cls, "src_ip", "left").select(
         F.col("src_ip").alias("file_name"),
         F.col("timestamp").alias("line_no"),
-        F.coalesce(F.col("class_id").cast("double"), F.lit(lab.BENIGN_LABEL)).alias("label"),
+        F.when(F.col("class_id") == int(lab.ATTACK_LABEL), lab.ATTACK_LABEL).otherwise(lab.BENIGN_LABEL).alias("label"),
+        F.col("class_id").cast("int").alias("tag_class"),
         F.array(*FEATURE_COLUMNS).alias("features"),
     )
     run = new_run_dir(spark, "host_feature_detection")
@@ -269,15 +274,21 @@ def host_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = clf.assign_split(spark.read.parquet(f"{run}/labelled"))
     model = clf.train_naive_bayes(stored.where(F.col("split") == "train"))
     model.save(f"{run}/model")
-    scored = clf.score(model, stored)
-    return scored.select(
+    scores = clf.score(model, stored).select(
         F.col("file_name").alias("src_ip"),
         F.col("line_no").alias("timestamp"),
+        "tag_class",
         "label",
         "split",
         "prediction",
-        (F.col("prediction") == lab.ATTACK_LABEL).alias("is_attack"),
     )
+    scores.write.mode("overwrite").parquet(f"{run}/scores")
+    per_source = spark.read.parquet(f"{run}/scores").groupBy("src_ip").agg(
+        F.max("tag_class").alias("tag_class"),
+        F.count(F.lit(1)).alias("seconds"),
+        F.count_if(F.col("prediction") == lab.ATTACK_LABEL).alias("attack_seconds"),
+    )
+    return per_source.withColumn("flagged", F.col("attack_seconds") * 2 > F.col("seconds"))
 
 
 # ----------------------------------------------------------- reference SQL

@@ -164,3 +164,14 @@ def test_detection_job_matches_report(spark):
     assert job == direct
     r = dj.naive_bayes_detection_job(spark, d).first()
     assert r.true_pos <= r.predicted and r.false_pos <= r.predicted - r.true_pos
+
+
+def test_host_feature_detection_summarises_every_source(spark):
+    from synscope.plans import flow_reports
+
+    d = data_dir("sf0.001")
+    out = dj.host_feature_detection(spark, d)
+    feats = flow_reports.host_second_features(spark, d)
+    assert out.count() == feats.select("src_ip").distinct().count()
+    assert out.agg(F.sum("seconds")).first()[0] == feats.count()
+    assert out.where((F.col("attack_seconds") > F.col("seconds")) | F.col("flagged").isNull()).count() == 0
