@@ -106,12 +106,6 @@ def split_part(samples: DataFrame, part: str, **kw) -> DataFrame:
 
 # ------------------------------------------------------------------- labels
 
-def label_values(samples: DataFrame) -> list[float]:
-    """Sorted distinct labels (bounded by ``MAX_CLASSES``)."""
-    rows = samples.select("label").where(F.col("label").isNotNull()).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-    return sorted(float(r[0]) for r in rows)
 
 
 def with_vector(df: DataFrame, features_col: str = "features") -> DataFrame:

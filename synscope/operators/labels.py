@@ -8,7 +8,7 @@ memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synscope.operators.joins import join_small
@@ -81,8 +81,3 @@ def flow_threat_labels(flows: DataFrame, tags: DataFrame, classes: DataFrame) ->
     cls = source_classes(tags, classes)
     return counts.join(cls, "src_ip", "inner").select("src_ip", F.col("class_id").cast("int"), "flows")
 
-
-def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Keep one row per key: the largest by ``order`` (a window, for wide rows)."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

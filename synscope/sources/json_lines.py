@@ -17,8 +17,6 @@ after the closing brace).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,13 +91,6 @@ def corrupt_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return classified.where(F.col("_malformed")).select(*keep, F.col("line").alias("corrupt_record"))
 
 
-def split_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse: (valid records, malformed lines).
-
-    The caller should persist or write ``lines`` first when both outputs are
-    consumed, so the text is parsed once.
-    """
-    return flow_records_from_lines(lines, keep), corrupt_lines(lines, keep)
 
 
 def read_json_flow_files(spark: SparkSession, path: str | list[str], strict: bool = False) -> DataFrame:
@@ -135,6 +126,3 @@ def read_line_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     exploded = whole.select("file_name", F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "line"))
     return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

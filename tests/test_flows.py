@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from synscope.operators import flows as ops
 from synscope.schemas import FLOW_SCHEMA

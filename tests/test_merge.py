@@ -50,3 +50,20 @@ def test_tag_merge_idempotent(spark, scratch):
     half = tags.where(F.col("tag_id") % 2 == 0), tags.where(F.col("tag_id") % 2 == 1)
     merge_tags(spark, os.path.join(scratch, "u"), half[1])
     assert _table(merge_tags(spark, os.path.join(scratch, "u"), half[0])) == once
+
+
+def test_current_tags_equals_merge(spark, scratch):
+    from synscope.operators.labels import current_tags
+
+    tags = spark.read.parquet(os.path.join(data_dir("sf0.01"), "threat_tags.parquet"))
+    merged = merge_tags(spark, os.path.join(scratch, "c"), tags)
+    assert _table(current_tags(tags).select(*merged.columns)) == _table(merged)
+
+
+def test_rows_view_and_sql(spark):
+    from synscope.sources.tables import sql_over_view, table_from_rows
+
+    # Made-up word rows.
+    words = table_from_rows(spark, [("Spark",), ("Hadoop",), ("Spark",), (None,)], "word string")
+    out = sql_over_view(spark, words, "made_up_words", "SELECT word, count(1) AS n FROM made_up_words GROUP BY word")
+    assert sorted((r.word or "", r.n) for r in out.collect()) == [("", 1), ("Hadoop", 1), ("Spark", 2)]
