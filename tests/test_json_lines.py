@@ -97,3 +97,18 @@ def test_port_fanout_job_matches_batch(spark):
     valid = jl.flow_records_from_lines(spark.read.parquet(os.path.join(d, "flow_lines.parquet")))
     direct = [tuple(r) for r in ops.sort_port_fanout(ops.port_fanout(valid)).collect()]
     assert job == direct
+
+
+def test_strict_reader_fails_on_malformed_lines(spark, scratch):
+    import pytest
+
+    # Made-up files: one clean, one with a single-quoted line.
+    with open(os.path.join(scratch, "clean.json"), "w") as fh:
+        fh.write(json.dumps(GOOD) + "\n")
+    assert jl.read_json_flow_files(spark, os.path.join(scratch, "clean.json"), strict=True).count() == 1
+    with open(os.path.join(scratch, "quoted.json"), "w") as fh:
+        fh.write("{'timestamp': 1}\n")
+    with pytest.raises(Exception):
+        jl.read_json_flow_files(spark, os.path.join(scratch, "quoted.json"), strict=True).select("timestamp").collect()
+    lenient = jl.read_json_flow_files(spark, os.path.join(scratch, "quoted.json")).select("timestamp").collect()
+    assert [r.timestamp for r in lenient] == [1]
