@@ -39,11 +39,13 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         .select("id", "version", F.xxhash64("line.key").alias("hash"), "line.at"),
         "line_keys",
     )
-    common = (
+    # Read back from a table, both sides of the join below can be split where a hash is frequent.
+    common = stored(
         found.groupBy("hash", "id").agg(F.lit(1).alias("one"))
         .groupBy("hash").agg(F.count("one").alias("n"), F.max("id").alias("keeper"))
         .where(F.col("n") >= min_documents)
-        .select("hash", "keeper")
+        .select("hash", "keeper"),
+        "common_lines",
     )
     dropped = (
         found.join(common, "hash").where(F.col("id") != F.col("keeper"))
