@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synscope.llm.language import identify_language, train_language_kernel
+from synscope.llm.licenses import find_licenses
 from synscope.llm.lines import drop_common_lines
 from synscope.llm.mixing import mix_sources
 from synscope.llm.packing import pack_documents
+from synscope.llm.quality import judge_quality
 from synscope.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -39,3 +42,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences."""
     return pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), default_tokenizer())
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_language_kernel(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are worth training on, with the measures behind the verdict."""
+    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in each document, and where the exact phrases stand."""
+    scanned, blocks = find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    close = blocks.groupBy("id", "copy").agg(F.flatten(F.collect_set("labels")).alias("close"), F.max("containment").alias("containment"))
+    at, named = F.col("places.at"), F.col("places.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return scanned.join(close, ["id", "copy"], "left").select(
+        F.col("id").alias("doc_id"), "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(at).cast("long").alias("first_word"), F.array_max(at).cast("long").alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.concat(named, F.coalesce("close", F.array().cast("array<string>")))).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
+    )
