@@ -13,6 +13,7 @@ from synscope.llm.lines import drop_common_lines
 from synscope.llm.mixing import mix_sources
 from synscope.llm.packing import pack_documents
 from synscope.llm.quality import judge_quality
+from synscope.llm.simhash import near_duplicates
 from synscope.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -71,3 +72,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.concat(named, F.coalesce("close", F.array().cast("array<string>")))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document of its near-duplicate group."""
+    found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
