@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synscope.llm.embeddings import near_embeddings
 from synscope.llm.language import identify_language, train_language_kernel
 from synscope.llm.licenses import find_licenses
 from synscope.llm.lines import drop_common_lines
@@ -78,3 +79,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document of its near-duplicate group."""
     found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every embedding to near ones, and whether it stands for its group."""
+    found = near_embeddings(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
