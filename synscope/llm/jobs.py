@@ -15,6 +15,7 @@ from synscope.llm.mixing import mix_sources
 from synscope.llm.packing import pack_documents
 from synscope.llm.quality import judge_quality
 from synscope.llm.simhash import near_duplicates
+from synscope.llm.toxicity import score_toxicity, train_toxicity
 from synscope.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -85,3 +86,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of every embedding to near ones, and whether it stands for its group."""
     found = near_embeddings(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, flag_from: float = 0.3) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents is held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= flag_from).cast("int").alias("predicted"))
