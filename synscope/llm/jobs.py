@@ -14,6 +14,7 @@ from synscope.llm.lines import drop_common_lines
 from synscope.llm.mixing import mix_sources
 from synscope.llm.packing import pack_documents
 from synscope.llm.quality import judge_quality
+from synscope.llm.repeats import drop_repeated_passages
 from synscope.llm.simhash import near_duplicates
 from synscope.llm.toxicity import score_toxicity, train_toxicity
 from synscope.sources.tables import read_table
@@ -96,3 +97,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str, flag_from: float = 0.3)
     model = train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= flag_from).cast("int").alias("predicted"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages that earlier documents hold: byte counts and a digest of the rest."""
+    found = drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

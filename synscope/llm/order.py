@@ -22,12 +22,13 @@ def running_total(df: DataFrame, group: str, cut: Column, order: list[Column], v
     group with a third of all rows is spread over many tasks. ``group`` must
     not be null. Rows that tie in ``order`` are numbered arbitrarily.
     """
-    df = df.withColumn("_cut", cut)
+    # As one column, group and range can't be dealt out by the group alone.
+    df = df.withColumn("_cut", cut).withColumn("_part", F.struct(group, "_cut"))
     earlier = W.partitionBy(group).orderBy("_cut").rowsBetween(W.unboundedPreceding, -1)
     cuts = (
-        df.groupBy(group, "_cut").agg(F.sum(value).alias("_sum"))
-        .select(group, "_cut", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+        df.groupBy("_part", group, "_cut").agg(F.sum(value).alias("_sum"))
+        .select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     )
-    inside = W.partitionBy(group, "_cut").orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("_part").orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
     total = F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0))
-    return df.join(cuts, [group, "_cut"]).withColumn(name, total.cast("long")).drop("_cut", "_before")
+    return df.join(cuts, "_part").withColumn(name, total.cast("long")).drop("_cut", "_part", "_before")
