@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,25 @@ from synscope.llm.frames import document_id, pack, stored, unpack
 
 MIN_BYTES = 50
 # An anchor is so many bytes of each string of MIN_BYTES: those with the lowest hash.
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 12
 # Text that one group of anchors is meant to cover.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 4_000_000
+# Fragments whose suffixes are sorted at once, more only where one anchor has more.
+SORTED_FRAGMENTS = 4000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def rolling_hashes(text: bytes, size: int) -> np.ndarray:
+    """A hash of each string of ``size`` bytes."""
+    hashes, done = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    while done < size:  # hashes of up to twice as many bytes each time
+        step = min(done, size - done)
+        hashes = (hashes[: len(hashes) - step] * _MIX) ^ (hashes[step:] + (hashes[step:] >> np.uint64(29)))
+        done += step
+    return (hashes ^ (hashes >> np.uint64(32))) * _MIX
+
+
 def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut a text into overlapping fragments that hold each string of ``size`` bytes once.
 
@@ -29,23 +42,16 @@ def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_
     in fragments with an equal anchor. Returns the anchors' hashes and the
     fragments' starts and ends.
     """
-    codes = np.frombuffer(text, np.uint8)
-    if len(codes) < size:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes, done = codes.astype(np.uint64) + np.uint64(1), 1
-    while done < anchor:  # hashes of twice as many bytes each time
-        step = min(done, anchor - done)
-        hashes = (hashes[: len(hashes) - step] * _MIX) ^ (hashes[step:] + (hashes[step:] >> np.uint64(29)))
-        done += step
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
-    lowest, done, wide = hashes, 1, size - anchor + 1
+    if len(text) < size:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    lowest, done, wide = rolling_hashes(text, anchor), 1, size - anchor + 1
     while done < wide:
         step = min(done, wide - done)
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
         done += step
     starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
     ends = np.append(starts[1:], len(lowest)) + size - 1
-    return lowest[starts].view(np.int64), starts, ends
+    return lowest[starts], starts, ends
 
 
 def suffix_array(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -97,6 +103,33 @@ def maximal_repeats(before: np.ndarray, shared: np.ndarray, size: int) -> Iterat
                 stack.append((first, length))
 
 
+def occurrences(ids: np.ndarray, fragments: list[bytes], min_bytes: int) -> np.ndarray:
+    """Rows (fragment, start in it, length, smallest id) for all occurrences of maximal repeats."""
+    kinds: dict[bytes, int] = {}
+    kind = np.array([kinds.setdefault(f, len(kinds)) for f in fragments])
+    first = np.full(len(kinds), np.iinfo(np.int64).max)
+    np.minimum.at(first, kind, ids)
+    lengths = np.array([len(f) for f in kinds])
+    # Equal fragments are one text of the suffix array. As a whole they repeat each other.
+    several = np.zeros(len(kinds), bool)
+    several[kind[ids != first[kind]]] = True
+    copies = np.flatnonzero(several[kind])
+    found = [np.stack([copies, np.zeros_like(copies), lengths[kind[copies]], first[kind[copies]]])]
+    owner, start, before, shared = suffix_array(list(kinds), min_bytes)
+    repeats = np.array(list(maximal_repeats(before, shared, min_bytes)), np.int64).reshape(-1, 3).T
+    if repeats.size:
+        low, high, length = repeats
+        inside = high - low + 1
+        suffix = np.arange(inside.sum()) - np.repeat(np.cumsum(inside) - inside - low, inside)
+        smallest = np.minimum.reduceat(first[owner[suffix]], np.cumsum(inside) - inside)
+        # Back from each distinct fragment to all that equal it.
+        members, copies = np.argsort(kind, kind="stable"), np.bincount(kind)
+        begin, n = (np.cumsum(copies) - copies)[owner[suffix]], copies[owner[suffix]]
+        member = members[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - begin, n)]
+        found.append(np.stack([member, np.repeat(start[suffix], n), np.repeat(np.repeat(length, inside), n), np.repeat(np.repeat(smallest, inside), n)]))
+    return np.concatenate(found, axis=1).T
+
+
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """All occurrences of the maximal repeats of at least ``min_bytes`` bytes across documents.
 
@@ -105,62 +138,68 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     text), ``start``, ``length`` and ``first_id``, the smallest id that holds
     the passage. Passages are maximal within the fragments that
     :func:`anchored_fragments` cuts; those of a longer passage overlap, so their
-    union is the whole of it. Passages of a single id are left out.
+    union is the whole of it. Anchors that a single id holds are left out.
+
+    Fragments of many documents travel together, compressed, to the group of
+    their anchor.
     """
+    anchor_bytes = min(ANCHOR_BYTES, min_bytes)
+    fields = pa.schema({"id": pa.int64(), "version": pa.int64(), "start": pa.int64(), "fragment": pa.binary()})
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, version, text in zip(*(batch[name].to_pylist() for name in ("id", "version", "text"))):
+            group, row, start, fragments = [], [], [], []
+            for i, text in enumerate(batch["text"].to_pylist()):
                 raw = (text or "").encode("utf-8", "surrogatepass")
-                anchors, starts, ends = anchored_fragments(raw, min_bytes)
-                if len(anchors):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors), pa.array(np.full(len(anchors), doc)), pa.array(np.full(len(anchors), version)), pa.array(starts), pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
-                        names=["anchor", "id", "version", "start", "fragment"],
-                    )
-
-    def search(table: pa.Table) -> pa.Table:
-        anchors, ids = table["anchor"].to_numpy(), table["id"].to_numpy()
+                anchors, starts, ends = anchored_fragments(raw, min_bytes, anchor_bytes)
+                group.append((anchors % np.uint64(groups)).astype(np.int64))
+                row.append(np.full(len(starts), i))
+                start.append(starts)
+                fragments += [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            if not fragments:
+                continue
+            dealt, rows = np.concatenate(group), np.concatenate(row)
+            table = pa.table([batch["id"].take(pa.array(rows)), batch["version"].take(pa.array(rows)), np.concatenate(start), pa.array(fragments, pa.binary())], schema=fields)
+            del fragments
+            order = np.argsort(dealt, kind="stable")
+            heads = np.flatnonzero(np.append(True, np.diff(dealt[order]) != 0)).tolist()
+            for a, b in zip(heads, [*heads[1:], len(order)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, fields, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(table.take(pa.array(order[a:b])))
+                yield pa.RecordBatch.from_arrays([pa.array([dealt[order[a]]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
+
+    def search(parcels: pa.Table) -> pa.Table:
+        table = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in parcels["fragments"]]).combine_chunks()
+        lengths = pc.binary_length(table["fragment"]).to_numpy()
+        begin = np.cumsum(lengths) - lengths
+        hashes = rolling_hashes(b"".join(table["fragment"].to_pylist()) + b"\0", anchor_bytes)
+        anchors = np.minimum.reduceat(hashes, np.stack([begin, begin + lengths - anchor_bytes + 1], axis=1).ravel())[::2]
+        del hashes
+        ids = table["id"].to_numpy()
         order = np.lexsort((ids, anchors))
         heads = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
-        several = ids[order][heads] != ids[order][np.append(heads[1:], len(order)) - 1]
-        order = order[np.repeat(several, np.diff(np.append(heads, len(order))))]
+        sizes = np.diff(np.append(heads, len(order)))
+        shared = ids[order[heads]] != ids[order[heads + sizes - 1]]
+        order, sizes = order[np.repeat(shared, sizes)], sizes[shared]
+        # Whole anchors, so many that they make up a portion.
+        portion = np.cumsum(sizes) // SORTED_FRAGMENTS
+        ends = np.cumsum(sizes)[np.append(np.diff(portion) != 0, True)] if len(sizes) else []
         found = [np.empty((0, 4), np.int64)]
-        if len(order):
-            table = table.take(pa.array(order))
-            ids, fragments = table["id"].to_numpy(), table["fragment"].to_pylist()
-            kinds: dict[bytes, int] = {}
-            kind = np.array([kinds.setdefault(f, len(kinds)) for f in fragments])
-            first = np.full(len(kinds), np.iinfo(np.int64).max)
-            np.minimum.at(first, kind, ids)
-            lengths = np.array([len(f) for f in kinds])
-            # Equal fragments are one text of the suffix array; here are their own occurrences.
-            rows = np.arange(len(ids))
-            alone = np.zeros(len(kinds), bool)
-            alone[:] = True
-            alone[kind[ids != first[kind]]] = False
-            copies = rows[~alone[kind]]
-            found.append(np.stack([copies, np.zeros_like(copies), lengths[kind[copies]], first[kind[copies]]], axis=1))
-            members = np.argsort(kind, kind="stable")
-            begin = np.searchsorted(kind[members], np.arange(len(kinds) + 1))
-            owner, start, before, shared = suffix_array(list(kinds), min_bytes)
-            for low, high, length in maximal_repeats(before, shared, min_bytes):
-                inside = owner[low : high + 1]
-                smallest = first[inside].min()
-                if (first[inside] != smallest).any() or not alone[inside].all():
-                    for x, at in zip(inside.tolist(), start[low : high + 1].tolist()):
-                        own = members[begin[x] : begin[x + 1]]
-                        found.append(np.stack([own, np.full_like(own, at), np.full_like(own, length), np.full_like(own, smallest)], axis=1))
+        for a, b in zip([0, *ends[:-1]], ends):
+            rows = order[a:b]
+            part = occurrences(ids[rows], table["fragment"].take(pa.array(rows)).to_pylist(), min_bytes)
+            part[:, 0] = rows[part[:, 0]]
+            found.append(part)
         row, at, length, smallest = np.concatenate(found).T
         picked = table.select(["id", "version", "start"]).take(pa.array(row))
         return pa.table({"id": picked["id"], "version": picked["version"], "start": picked["start"].to_numpy() + at, "length": length, "first_id": smallest})
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_BYTES))
     rows = docs.select(document_id().alias("id"), F.xxhash64("text").alias("version"), "text")
-    fragments = rows.mapInArrow(cut, "anchor long, id long, version long, start long, fragment binary")
-    grouped = fragments.groupBy(F.pmod("anchor", F.lit(groups)).alias("group"))
-    return grouped.applyInArrow(search, "id long, version long, start long, length long, first_id long")
+    parcels = rows.mapInArrow(cut, "group long, fragments binary")
+    return parcels.groupBy("group").applyInArrow(search, "id long, version long, start long, length long, first_id long")
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
