@@ -40,3 +40,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     return write_and_reload(spark, df, new_run_dir(spark, name))
+
+
+def hash_sample(docs: DataFrame, rows: int, salt: str) -> DataFrame:
+    """At most ``rows`` rows of ``docs``, those whose ``doc_id`` has the lowest hashes.
+
+    Only ids are ordered; the join then fetches the rest of their rows. Rows
+    without an id are left out.
+    """
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    chosen = ids.orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit(salt)), "doc_id").limit(rows)
+    return docs.join(F.broadcast(chosen), "doc_id")  # as many ids as the caller states

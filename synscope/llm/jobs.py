@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, flag_from: float = 0.3)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = train_toxicity(docs, labels.where(~held_out))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= flag_from).cast("int").alias("predicted"))
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synscope.llm.frames import pack, unpack
+from synscope.llm.frames import hash_sample, pack, unpack
 
 # n-grams of these lengths count, each kind hashed to its own range.
 LENGTHS = (1, 2, 3)
@@ -83,14 +83,16 @@ class LanguageKernel:
 def train_language_kernel(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageKernel | None:
     """Fit on about ``sample_rows`` rows of ``(doc_id, text, lang)``, as many from each language.
 
-    The rows come in the order of a hash of ``doc_id``, so reruns agree. Null
+    They are those with the lowest hashes of ``doc_id``, so reruns agree. Null
     languages and texts without a letter are left out. None without any rows.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     names = [r["lang"] for r in usable.select("lang").distinct().collect()]
-    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("language"))
     each = max(2, sample_rows // max(1, len(names)))
-    rows = [r for name in sorted(names) for r in usable.where(F.col("lang") == name).orderBy(order, "text").limit(each).select("text", "lang").collect()]
+    rows = []
+    for name in sorted(names):
+        own = hash_sample(usable.where(F.col("lang") == name).select("doc_id", "text", "lang"), each, "language").collect()
+        rows += sorted(own, key=lambda r: (r["doc_id"], r["text"]))
     return LanguageKernel([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synscope.llm.frames import pack, unpack
+from synscope.llm.frames import hash_sample, pack, unpack
 from synscope.llm.recurrent import AttentionGru, sigmoid
 
 WINDOW = 16
@@ -125,13 +126,15 @@ class ToxicityModel:
         return sigmoid(self.slope * np.array(best, float) + self.shift)
 
 
-def train_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` rows of ``(doc_id, text, toxic)``, drawn by a hash of ``doc_id``.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Fit on the texts of at most ``sample_rows`` of the ``labels``, drawn by a hash of ``doc_id``.
 
-    Rows without a label are left out. Without any rows, every score is the same.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``. Null labels are left out. Without any, every score is the same.
     """
-    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("toxicity"))
-    rows = labelled.where("toxic IS NOT NULL").orderBy(order, "text").limit(sample_rows).select("text", "toxic").collect()
+    sample = hash_sample(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), sample_rows, "toxicity")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").collect()
+    rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"] or ""))
     return ToxicityModel([r["text"] for r in rows], [int(r["toxic"] > 0) for r in rows])
 
 

@@ -44,7 +44,7 @@ def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(5)
     rows = [(i, make_text(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(900)]
     train = spark.createDataFrame([*rows[:600], (901, None, 0), (902, "", 0), (903, "no label", None)], "doc_id long, text string, toxic int")
-    model = train_toxicity(train)
+    model = train_toxicity(train.drop("toxic"), train.drop("text"))
     odd = [(1000, None), (1001, ""), (1002, "1 2"), (1003, make_text(rng, True, 60_000)), (None, make_text(rng, False))]
     docs = spark.createDataFrame([*[r[:2] for r in rows[600:]], *odd], "doc_id long, text string").selectExpr("*", "'x' AS found")
     got = score_toxicity(docs, model)
@@ -57,5 +57,5 @@ def test_held_out_texts_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert score_toxicity(empty, train_toxicity(empty)).count() == 0
+    assert score_toxicity(empty, train_toxicity(empty, empty)).count() == 0
     assert len(ToxicityModel(["one"], [1]).probabilities(["one", None])) == 2
