@@ -1,7 +1,7 @@
 """User functions registered for SQL.
 
-* ``computerLength(s)`` -- a vectorised (Arrow-batched) scalar function
-  giving the number of Unicode code points of ``s``; null gives null.
+* ``computerLength(s)`` -- a SQL function giving the number of Unicode code
+  points of ``s``; null gives null.
 * ``wordCount(x)`` -- an aggregate counting the rows of its group, nulls
   included (it ignores its argument's value).
 
@@ -24,12 +24,6 @@ LENGTH_FUNCTION = "computerLength"
 COUNT_FUNCTION = "wordCount"
 
 
-@F.pandas_udf(T.IntegerType())
-def code_point_length(s: pd.Series) -> pd.Series:
-    """Code points per string (a letter plus an emoji is 2); null stays null."""
-    return s.str.len().astype("Int32")
-
-
 @F.pandas_udf(T.LongType())
 def row_count(s: pd.Series) -> int:
     """Rows in the group, nulls included: start at 0, add 1 per row."""
@@ -38,7 +32,8 @@ def row_count(s: pd.Series) -> int:
 
 def register_functions(spark: SparkSession) -> None:
     """Register ``computerLength`` and ``wordCount`` for SQL."""
-    spark.udf.register(LENGTH_FUNCTION, code_point_length)
+    # Code points: a letter and an emoji are 2.
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {LENGTH_FUNCTION}(s STRING) RETURNS INT RETURN length(s)")
     spark.udf.register(COUNT_FUNCTION, row_count)
 
 

@@ -33,10 +33,6 @@ from pyspark.sql import functions as F
 
 from synscope.schemas import NUM_FEATURES
 
-# Distinct labels are collected to the driver to build the index mapping;
-# beyond this many classes the data is not a class label and we refuse.
-MAX_CLASSES = 10_000
-
 NAIVE_BAYES = "naive_bayes"
 LOGISTIC = "logistic"
 SVM = "svm"
@@ -123,12 +119,12 @@ def label_of_index(labels: list[float], idx: Column) -> Column:
     return F.element_at(arr, idx.cast("int") + 1)
 
 
-def valid_features(features: Column, width: int = NUM_FEATURES) -> Column:
-    """Non-null, ``width`` values, none null and none negative."""
+def valid_features(features: Column, width: int = NUM_FEATURES, negative: bool = False) -> Column:
+    """Non-null, ``width`` values, none null and, unless ``negative`` is set, none negative."""
     return (
         features.isNotNull()
         & (F.size(features) == width)
-        & F.forall(features, lambda x: x.isNotNull() & (x >= 0))
+        & F.forall(features, lambda x: x.isNotNull() & ((x >= 0) | F.lit(negative)))
     )
 
 
@@ -162,15 +158,12 @@ class TrainedModel:
 def label_summary(train: DataFrame) -> list[float]:
     """Sorted distinct labels, checking in the same pass that no feature is negative.
 
-    One small aggregation per label; at most ``MAX_CLASSES`` rows reach the
-    driver.
+    One row per class reaches the driver, as in the fitted model.
     """
     per_label = train.where(F.col("label").isNotNull()).groupBy("label").agg(
         F.min(F.array_min("features")).alias("lowest")
     )
-    rows = per_label.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    rows = per_label.collect()
     if any(r["lowest"] is not None and r["lowest"] < 0 for r in rows):
         raise ValueError("naive Bayes needs non-negative features; a negative value was found")
     return sorted(float(r["label"]) for r in rows)
@@ -234,12 +227,12 @@ def train(train_rows: DataFrame, algorithm: str) -> TrainedModel:
 def score(model: TrainedModel, df: DataFrame, features_col: str = "features") -> DataFrame:
     """Add ``prediction`` (an original class id) to every row of ``df``.
 
-    Rows whose features are unusable (null, wrong width, null or negative
-    values) get a null prediction instead of failing the job.  One pass: such
+    Rows whose features are unusable (null, wrong width, null values and, for
+    naive Bayes, negative ones) get a null prediction instead of failing the job.  One pass: such
     rows are scored on a zero vector and their prediction is then nulled.
     """
     width = _model_width(model)
-    ok = F.coalesce(valid_features(F.col(features_col), width), F.lit(False))
+    ok = F.coalesce(valid_features(F.col(features_col), width, negative=model.algorithm != NAIVE_BAYES), F.lit(False))
     zeros = F.array_repeat(F.lit(0.0), width)
     prepared = df.withColumn("_ok", ok).withColumn(
         _VEC, array_to_vector(F.when(F.col("_ok"), F.col(features_col)).otherwise(zeros))

@@ -133,12 +133,18 @@ def exact_dedup(flows: DataFrame) -> DataFrame:
     return flows.groupBy(*FLOW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC day of an epoch second, whatever the session's time zone; null outside the years 1 to 9999."""
+    days = F.floor(ts / 86400)
+    return F.when(days.between(-719162, 2932896), F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")))
+
+
 def expected_time_text(ts: Column) -> Column:
     """The collector's ``time`` text for an epoch second: unpadded UTC
     ``Y, M, D, H, m, s`` joined by comma and space."""
-    t = F.timestamp_seconds(ts)
-    parts = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)]
-    return F.concat_ws(", ", *[p.cast("string") for p in parts])
+    day, second = utc_date(ts), F.pmod(ts, F.lit(86400))
+    parts = [F.year(day), F.month(day), F.dayofmonth(day), F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    return F.when(day.isNotNull(), F.concat_ws(", ", *[p.cast("string") for p in parts]))
 
 
 def time_mismatches(flows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synscope.operators.joins import join_small
 from synscope.session import checkpoint_root
 
 VERTEX_ATTRS = ["name", "carrier", "gender", "age"]
@@ -44,7 +43,7 @@ def resolve_vertices(subscribers: DataFrame, links: DataFrame) -> DataFrame:
         .unionByName(links.select(F.explode(F.array("caller", "callee")).alias("id")))
         .distinct()
     )
-    joined = join_small(ids, best, "id", "left")
+    joined = ids.join(best, "id", "left")
     return joined.select("id", *[F.col(f"a.{c}").alias(c) for c in VERTEX_ATTRS])
 
 
@@ -99,8 +98,8 @@ def subgraph_by_vertex_edge(vertices: DataFrame, edges: DataFrame, vertex_pred,
     kept = vertices.where(vertex_pred)
     ids = kept.select("id")
     e = edges.where(edge_pred)
-    e = join_small(e, ids.withColumnRenamed("id", "src"), "src", "left_semi")
-    e = join_small(e, ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    e = e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+    e = e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
     return kept, e.select(*edges.columns)
 
 
@@ -116,7 +115,7 @@ def triplets(vertices: DataFrame, edges: DataFrame, attrs: list[str] | None = No
     attrs = VERTEX_ATTRS if attrs is None else attrs
     src = vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs])
     dst = vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
-    out = join_small(join_small(edges, src, "src", "left"), dst, "dst", "left")
+    out = edges.join(src, "src", "left").join(dst, "dst", "left")
     return out.select(*edges.columns, *src.columns[1:], *dst.columns[1:])
 
 
@@ -179,7 +178,7 @@ def pagerank(
     history = [delta]
     for _ in range(max_rounds):
         active = delta.where(F.col("delta") > tol)
-        msgs = join_small(active, weighted, active["id"] == weighted["src"]).groupBy(F.col("dst").alias("id")).agg(
+        msgs = active.join(weighted, active["id"] == weighted["src"]).groupBy(F.col("dst").alias("id")).agg(
             (F.sum(F.col("delta") * F.col("share")) * (1.0 - reset)).alias("delta")
         )
         msgs = msgs.checkpoint(eager=True)

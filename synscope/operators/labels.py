@@ -1,9 +1,6 @@
 """Class names, class ids and threat-feed tags.
 
-The class dictionary is a small fixed table (``attack_classes``); it is
-joined by broadcast only after its size is checked, so a dictionary that
-grew unexpectedly falls back to a shuffle join instead of flooding executor
-memory.
+The class dictionary is a small fixed table (``attack_classes``).
 """
 
 from __future__ import annotations
@@ -11,22 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synscope.operators.joins import join_small
-
-# The class dictionary: class name (case-sensitive) to numeric class id.
-# Two names share 0, so the mapping has no unique inverse.
-DEFAULT_CLASSES: list[tuple[str, int]] = [
-    ("NonDDoS", 0),
-    ("unknow", 0),
-    ("DDoS", 1),
-    ("safe", 10),
-    ("botnet", 101),
-    ("brute_force", 102),
-    ("malicious", 104),
-    ("scanner", 105),
-    ("spam", 106),
-]
-
 ATTACK_LABEL = 1.0
 BENIGN_LABEL = 0.0
 
@@ -38,7 +19,7 @@ def attack_class_id(tags: DataFrame, classes: DataFrame, name_col: str = "tag")
     names give null.  Output keeps every input row.
     """
     dictionary = classes.select(F.col("class_name").alias("_name"), F.col("class_id").cast("double").alias("label"))
-    joined = join_small(tags, dictionary, tags[name_col] == dictionary["_name"], "left")
+    joined = tags.join(dictionary, tags[name_col] == dictionary["_name"], "left")
     return joined.drop("_name")
 
 
@@ -60,7 +41,7 @@ def recognised_tags(tags: DataFrame, classes: DataFrame) -> DataFrame:
     """Tags whose trimmed text equals a dictionary name, with that ``class_id``."""
     dictionary = classes.select(F.col("class_name").alias("_name"), "class_id")
     trimmed = tags.withColumn("_tag", F.trim(F.col("tag"), F.lit(" \t\r\n")))
-    joined = join_small(trimmed, dictionary, F.col("_tag") == F.col("_name"), "inner")
+    joined = trimmed.join(dictionary, F.col("_tag") == F.col("_name"), "inner")
     return joined.drop("_tag", "_name")
 
 

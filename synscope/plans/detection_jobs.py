@@ -298,6 +298,8 @@ def host_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 # formulas and score by argmax (ties to the smallest label).
 
 _N = smp.NUMBER
+_PLAIN_LINE = rf"{_N}, *{_N}( +{_N})*"
+_BRACKETED_LINE = rf"\( *{_N} *, *\[ *{_N}( *, *{_N})* *\] *\)"
 _FEATURES_SQL = ", ".join(
     f"coalesce(TRY_CAST(regexp_extract(t, ' 0*{j}:({_N})', 1) AS DOUBLE), 0)" for j in range(1, 10)
 )
@@ -319,7 +321,7 @@ WITH lines AS (
                         lambda x: CAST(trim(x) AS DOUBLE)) AS features
   FROM lines
   WHERE ends_with(file_name, '.txt') AND t <> '' AND NOT starts_with(t, '#')
-    AND (regexp_full_match(t, '{smp._DENSE_PLAIN[1:-1]}') OR regexp_full_match(t, '{smp._DENSE_PAREN[1:-1]}'))
+    AND (regexp_full_match(t, '{_PLAIN_LINE}') OR regexp_full_match(t, '{_BRACKETED_LINE}'))
 )
 SELECT * FROM libsvm UNION ALL SELECT * FROM dense
 """

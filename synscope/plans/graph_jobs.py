@@ -235,6 +235,7 @@ def call_graph_report(spark: SparkSession, subscribers: DataFrame, links: DataFr
     edges = write_and_reload(spark, g.call_graph_edges(links), f"{run}/edges")
     g.graph_size(subscribers, links).write.mode("overwrite").parquet(f"{run}/size")
     g.subgraph_by_edge(edges, F.col("calls") > 5).write.mode("overwrite").parquet(f"{run}/subgraph_edge/edges")
+    vertices.write.mode("overwrite").parquet(f"{run}/subgraph_edge/vertices")
     kept, kept_edges = g.subgraph_by_vertex_edge(
         vertices, edges, F.col("carrier") == DEFAULT_CARRIER, F.col("calls") > 1
     )

@@ -15,40 +15,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synscope.operators import flows as ops
-from synscope.schemas import FLOW_COLUMNS
+from synscope.schemas import FLOW_COLUMNS, FLOW_FIELDS
 from synscope.session import new_run_dir
 from synscope.sources.json_lines import classify_lines, corrupt_lines, flow_records_from_lines
 from synscope.sources.sinks import write_and_reload
 from synscope.sources.tables import describe_table, read_table
 
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flow_lines")
 
 
-def land_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once and write; return (valid records, malformed lines) read back.
+LANDED = "file_name string, line_no long, corrupt_record string, " + ", ".join(f"{n} {t.simpleString()}" for n, t in FLOW_FIELDS) + ", status string, event_date date, source_file string"
+
+
+def land_lines(spark: SparkSession, lines: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and write once; return (valid records, malformed lines) of the whole table.
 
-    Valid records carry ``file_name``, ``line_no`` and the 18 typed fields;
-    malformed lines carry ``file_name``, ``line_no`` and ``corrupt_record``
-    (the exact text).  Blank lines are dropped.
+    The table is partitioned by status, UTC day and file. A file that comes
+    again replaces its own rows; those of other files stay, also of the same
+    day. Valid records carry ``file_name``, ``line_no``, ``event_date`` and the
+    18 typed fields; malformed lines ``file_name``, ``line_no`` and
+    ``corrupt_record`` (the exact text). Blank lines are dropped.
     """
-    c = classify_lines(lines)
-    status = F.when(F.col("_malformed"), F.lit("malformed")).otherwise(F.lit("valid"))
-    landed = c.where(~F.col("_blank")).select(
+    landed = classify_lines(lines).select(
         "file_name",
         "line_no",
-        F.when(F.col("_malformed"), F.col("line")).alias("corrupt_record"),
-        *[F.when(~F.col("_malformed"), F.col("_parsed")[n]).alias(n) for n in FLOW_COLUMNS],
-        status.alias("status"),
+        F.when(~F.col("_flow.valid"), F.col("line")).alias("corrupt_record"),
+        *[F.when(F.col("_flow.valid"), F.col("_flow")[n]).alias(n) for n in FLOW_COLUMNS],
+        F.when(F.col("_flow.valid"), "valid").otherwise("malformed").alias("status"),
     )
-    landed.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/parsed")
-    table = spark.read.parquet(f"{out_dir}/parsed")
-    valid = table.where(F.col("status") == "valid").select("file_name", "line_no", *FLOW_COLUMNS)
+    landed = landed.withColumn("event_date", ops.utc_date(F.col("timestamp"))).withColumn("source_file", F.col("file_name"))
+    _make_folder(spark, table_dir)
+    (
+        landed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("status", "event_date", "source_file")
+        .parquet(table_dir)
+    )
+    table = spark.read.schema(LANDED).parquet(table_dir)
+    valid = table.where(F.col("status") == "valid").select("file_name", "line_no", "event_date", *FLOW_COLUMNS)
     bad = table.where(F.col("status") == "malformed").select("file_name", "line_no", "corrupt_record")
     return valid, bad
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """So that a table without any rows can be read."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def json_flow_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flow records of every valid line, with file name and line number."""
     return flow_records_from_lines(_lines(spark, data_dir))
@@ -74,7 +94,7 @@ def json_port_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result) under a fresh run folder, and returns the sorted result.
     """
     run = new_run_dir(spark, "json_port_fanout_job")
-    valid, bad = land_lines(spark, _lines(spark, data_dir), run)
+    valid, bad = land_lines(spark, _lines(spark, data_dir), f"{run}/parsed")
     bad.write.mode("overwrite").parquet(f"{run}/quarantine")
     describe_table(spark, valid.select(*FLOW_COLUMNS)).write.mode("overwrite").parquet(f"{run}/schema")
     sorted_fanout = ops.sort_port_fanout(ops.port_fanout(valid))
@@ -82,33 +102,12 @@ def json_port_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sort_port_fanout(spark.read.parquet(f"{run}/fanout"))
 
 
-INGEST_COLUMNS = ["file_name", "line_no", "event_date", *FLOW_COLUMNS]
-
-MAX_RECORDS_PER_FILE = 5_000_000
-
-
 def ingest_partitioned(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
-    """Land flow lines as a table partitioned by UTC day, quarantining malformed lines.
+    """Land flow lines in the table at ``table_dir`` and return all its valid records.
 
-    Valid records go to ``<table_dir>/flows`` partitioned by ``event_date``
-    (the UTC date of ``timestamp``; null when it is null), overwriting only
-    the days present in this input, so re-running on the same files leaves
-    the same table.  Malformed lines go to ``<table_dir>/quarantine``.
+    See :func:`land_lines`: files may arrive one by one and again.
     """
-    valid, bad = land_lines(spark, lines, f"{table_dir}/_staging")
-    dated = valid.withColumn("event_date", F.to_date(F.timestamp_seconds("timestamp")))
-    # No shuffle by day: each task writes its own rows of each day, so a busy
-    # day is spread over all tasks; files are capped in rows.
-    (
-        dated.select(*INGEST_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("event_date")
-        .parquet(f"{table_dir}/flows")
-    )
-    bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine")
-    return spark.read.parquet(f"{table_dir}/flows").select(*INGEST_COLUMNS)
+    return land_lines(spark, lines, table_dir)[0]
 
 
 def flow_ingest_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

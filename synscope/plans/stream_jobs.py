@@ -18,14 +18,14 @@ from synscope.operators import flows as flow_ops
 from synscope.plans.detection_jobs import samples
 from synscope.schemas import FEATURE_COLUMNS, FLOW_COLUMNS
 from synscope.session import new_run_dir
+from synscope.sources.tables import table_path
 from synscope.streaming import messages as msg
 
 LATENESS = "24 hours"
-MESSAGES_FILE = "flow_messages.parquet"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.replay_messages(spark, data_dir, MESSAGES_FILE)
+    return msg.replay_messages(spark, table_path(data_dir, "flow_messages"))
 
 
 def _ensure_dir(spark: SparkSession, path: str) -> None:

@@ -41,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        # Only reached when nothing names a shared folder: a local session.
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="synscope-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

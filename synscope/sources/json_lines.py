@@ -9,10 +9,8 @@ quoted number, a ``3L`` suffix, an unquoted word, truncated text -- is
 *malformed*: it yields no record and is reported with its file and line
 number instead, so one bad line never stops a run.
 
-Parsing is Spark's own JSON reader (``from_json`` in permissive mode with a
-corrupt-record column), run inside the scan's tasks; two cheap column checks
-add the rules Spark is more lenient about (a number in a string field, text
-after the closing brace).
+Each line is parsed once, to a variant value, whose top-level fields are then
+checked for their kinds.
 """
 
 from __future__ import annotations
@@ -29,41 +27,36 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "true",
 }
 
-_STRING_FIELDS = [name for name, dtype in FLOW_FIELDS if isinstance(dtype, T.StringType)]
 
+def flow_of_line(line: Column) -> Column:
+    """A struct of the 18 typed flow fields and ``valid``, from one parse of a text column.
 
-def _string_field_holds_non_string(line: Column) -> Column:
-    """True when a string-typed flow field holds a number, boolean, array or object.
-
-    Spark's reader turns such values into their JSON text; the flow format
-    requires strings, so these lines count as malformed.
+    The line is read as the only element of a JSON array, so text after the
+    object makes it malformed. ``valid`` is null for null and blank lines.
     """
-    names = "|".join(_STRING_FIELDS)
-    pattern = r"""["'](""" + names + r""")["']\s*:\s*([-0-9\[\{]|true|false)"""
-    return line.rlike(pattern)
-
-
-def parse_json_column(line: Column, schema: T.StructType = FLOW_SCHEMA) -> tuple[Column, Column, Column]:
-    """Column expressions for (parsed struct, is_blank, is_malformed) of a text column."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-    parsed = F.from_json(line, with_corrupt, JSON_OPTIONS)
-    blank = F.trim(line, F.lit(" \t\r\n")) == F.lit("")
-    malformed = (
-        ~blank
-        & (
-            parsed.isNull()
-            | parsed[CORRUPT_COLUMN].isNotNull()
-            | ~F.rtrim(line).endswith("}")
-            | _string_field_holds_non_string(line)
-        )
-    )
-    return parsed, blank, malformed
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "variant", {"allowSingleQuotes": "true"})
+
+    def fields(v: Column) -> Column:
+        part = lambda path: F.try_variant_get(v, path, "variant")
+        values, sound = [], part("$[1]").isNull() & F.schema_of_variant(part("$[0]")).startswith("OBJECT")
+        for name, kind in FLOW_FIELDS:
+            path, wanted = f"$[0].{name}", "STRING" if isinstance(kind, T.StringType) else "BIGINT"
+            values.append(F.try_variant_get(v, path, kind.simpleString()).alias(name))
+            sound = sound & F.coalesce(F.schema_of_variant(part(path)).isin(wanted, "VOID"), F.lit(True))
+        return F.struct(*values, F.coalesce(sound, F.lit(False)).alias("valid"))
+
+    # Inside a lambda, the parsed value is computed once for all fields.
+    flow = F.element_at(F.transform(F.array(parsed), fields), 1)
+    return F.when(F.trim(line, F.lit(" \t\r\n")) != "", flow)
 
 
 def classify_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Add ``_parsed``, ``_blank`` and ``_malformed`` columns to a table of lines."""
-    parsed, blank, malformed = parse_json_column(F.col(text_col))
-    return lines.select("*", parsed.alias("_parsed"), blank.alias("_blank"), malformed.alias("_malformed"))
+    """Add ``_flow``, the result of :func:`flow_of_line`; blank lines are left out.
+
+    The parse is the input of a generator, which keeps later filters from
+    repeating it.
+    """
+    return lines.select("*", F.explode(F.array(flow_of_line(F.col(text_col)))).alias("_flow")).where("_flow IS NOT NULL")
 
 
 def flow_records_from_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -73,10 +66,7 @@ def flow_records_from_lines(lines: DataFrame, keep: list[str] | None = None) ->
     fields.  Repeated lines stay separate rows.
     """
     keep = ["file_name", "line_no"] if keep is None else keep
-    classified = classify_lines(lines)
-    return classified.where(~F.col("_blank") & ~F.col("_malformed")).select(
-        *keep, *[F.col("_parsed")[c].alias(c) for c in FLOW_COLUMNS]
-    )
+    return classify_lines(lines).where("_flow.valid").select(*keep, *[F.col("_flow")[c].alias(c) for c in FLOW_COLUMNS])
 
 
 def corrupt_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -87,9 +77,7 @@ def corrupt_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     :func:`flow_records_from_lines` every non-blank line appears exactly once.
     """
     keep = ["file_name", "line_no"] if keep is None else keep
-    classified = classify_lines(lines)
-    return classified.where(F.col("_malformed")).select(*keep, F.col("line").alias("corrupt_record"))
-
+    return classify_lines(lines).where("NOT _flow.valid").select(*keep, F.col("line").alias("corrupt_record"))
 
 
 

@@ -24,9 +24,6 @@ from synscope.schemas import NUM_FEATURES
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 _LIBSVM_PAIR = rf"^[0-9]+:{NUMBER}$"
-_DENSE_PLAIN = rf"^{NUMBER}, *{NUMBER}( +{NUMBER})*$"
-_DENSE_PAREN = rf"^\( *{NUMBER} *, *\[ *{NUMBER}( *, *{NUMBER})* *\] *\)$"
-
 
 def _trimmed(line: Column) -> Column:
     return F.trim(line)
@@ -62,19 +59,22 @@ def _libsvm_parts(t: Column, width: int) -> tuple[Column, Column, Column]:
 
 
 def _dense_parts(t: Column) -> tuple[Column, Column, Column]:
-    """(label, features array, is_valid) for one trimmed dense line."""
-    plain = t.rlike(_DENSE_PLAIN)
-    paren = t.rlike(_DENSE_PAREN)
-    # Plain form "label,f1 f2 ...": the label ends at the first comma.
-    label_plain = F.trim(F.substring_index(t, ",", 1))
-    values_plain = F.split(F.trim(F.regexp_extract(t, r"^[^,]*,(.*)$", 1)), " +")
-    # Bracketed form "(label,[f1,f2,...])".
-    label_paren = F.trim(F.regexp_extract(t, r"^\(([^,]*),", 1))
-    values_paren = F.transform(F.split(F.regexp_extract(t, r"\[(.*)\]", 1), ","), lambda v: F.trim(v))
-    label_tok = F.when(paren, label_paren).otherwise(label_plain)
-    tokens = F.when(paren, values_paren).otherwise(values_plain)
-    features = F.transform(tokens, lambda v: v.try_cast("double"))
-    return label_tok.try_cast("double"), features, plain | paren
+    """(label, features array, is_valid) for one trimmed dense line.
+
+    Each value is matched by itself, so a line may have any number of them.
+    """
+    paren = t.startswith("(") & t.endswith(")")
+    # Bracketed form "(label,[f1,f2,...])", or plain form "label,f1 f2 ...".
+    inner = F.when(paren, F.trim(F.btrim(t, F.lit("()")))).otherwise(t)
+    label = F.substring_index(inner, ",", 1)
+    label = F.when(paren, F.trim(label)).otherwise(label)
+    rest = F.trim(F.substring(inner, F.instr(inner, ",") + 1, F.length(inner)))
+    listed = paren & rest.startswith("[") & rest.endswith("]")
+    tokens = F.when(paren, F.split(F.btrim(rest, F.lit("[]")), " *, *", -1)).otherwise(F.split(rest, " +", -1))
+    tokens = F.transform(tokens, lambda v: F.trim(v))
+    number = lambda v: v.rlike(f"^{NUMBER}$")
+    valid = (F.instr(t, ",") > 0) & (listed | ~paren) & number(label) & F.forall(tokens, number)
+    return label.try_cast("double"), F.transform(tokens, lambda v: v.try_cast("double")), valid
 
 
 def _parse(sample_lines: DataFrame, suffix: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synscope.schemas import FLOW_COLUMNS
-from synscope.sources.json_lines import parse_json_column
+from synscope.sources.json_lines import flow_of_line
 
 # Schema of a message as the Kafka source delivers it.
 MESSAGE_SCHEMA = (
@@ -53,17 +53,18 @@ def kafka_messages(
     return reader.load()
 
 
-def replay_messages(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Replay Parquet files of exported messages in ``folder`` as a stream.
+def replay_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a Parquet table of exported messages as a stream.
 
-    New files dropped into ``folder`` are picked up by later micro-batches.
+    ``path`` is one file or a folder of part files; files that are added to a
+    folder are picked up by later micro-batches.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark streams from folders and patterns only; as a pattern, a single file works too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def decode_text(messages: DataFrame) -> DataFrame:
@@ -87,15 +88,15 @@ def parse_flow_messages(messages: DataFrame) -> DataFrame:
     ``_valid`` and the 18 flow fields (null for invalid messages).
     """
     text = F.col("value").cast("string")
-    parsed, blank, malformed = parse_json_column(text)
-    valid = text.isNotNull() & ~blank & ~malformed
-    return messages.select(
+    parsed = messages.select("*", F.explode(F.array(flow_of_line(text))).alias("_flow"))
+    valid = F.coalesce("_flow.valid", F.lit(False))
+    return parsed.select(
         "partition",
         "offset",
         F.col("timestamp").alias("msg_time"),
         text.alias("value"),
-        F.coalesce(valid, F.lit(False)).alias("_valid"),
-        *[parsed[c].alias(c) for c in FLOW_COLUMNS],
+        valid.alias("_valid"),
+        *[F.when(valid, F.col("_flow")[c]).alias(c) for c in FLOW_COLUMNS],
     )
 
 
@@ -109,7 +110,9 @@ def with_event_time(flows: DataFrame, lateness: str = "24 hours") -> DataFrame:
     State for keys older than the watermark is dropped, which bounds the
     memory of every aggregation over the stream.
     """
-    return flows.withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", lateness)
+    # Microseconds in 64 bits bound the instants that exist.
+    known = F.when(F.col("timestamp").between(-(10**12), 10**12), F.col("timestamp"))
+    return flows.withColumn("event_time", F.timestamp_seconds(known)).withWatermark("event_time", lateness)
 
 
 # ------------------------------------------------------------------- sinks

@@ -175,3 +175,12 @@ def test_host_feature_detection_summarises_every_source(spark):
     assert out.count() == feats.select("src_ip").distinct().count()
     assert out.agg(F.sum("seconds")).first()[0] == feats.count()
     assert out.where((F.col("attack_seconds") > F.col("seconds")) | F.col("flagged").isNull()).count() == 0
+
+
+def test_linear_models_score_negative_features(spark):
+    rows = [(float(x > 0), [float(x), *[1.0] * 8]) for x in range(-20, 21) if x]
+    samples = spark.createDataFrame(rows, "label double, features array<double>")
+    for model in (clf.train_svm(samples), clf.train_logistic(samples)):
+        weights = model.weights()
+        for r in clf.score(model, samples).collect():
+            assert r.prediction == float(sum(w * x for w, x in zip(weights, r.features)) > 0)

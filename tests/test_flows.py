@@ -95,3 +95,12 @@ def test_preview_is_a_top_k_plan(spark):
     plan = ops.flow_preview(df)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert [r.byte_count for r in ops.flow_preview(df).collect()] == [None] * 10
+
+
+def test_time_text_in_any_session_time_zone(spark):
+    flows = spark.createDataFrame([(1772409626, "2026, 3, 2, 0, 0, 26"), (-1, "1969, 12, 31, 23, 59, 59"), (5, "1970, 1, 1, 0, 0, 6")], "timestamp long, time string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert [r.expected_time for r in ops.time_mismatches(flows).collect()] == ["1970, 1, 1, 0, 0, 5"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

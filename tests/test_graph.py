@@ -6,55 +6,64 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from synscope.operators import graph as g
 from synscope.plans import graph_jobs
 from tests.conftest import data_dir
 
-# A made-up eight-subscriber call graph: (id, carrier, age) and (caller, callee, calls).
-VERTICES = [(1, "A", 36), (2, "B", 18), (3, "A", 23), (4, "B", 42), (5, "A", 25), (6, "A", 50), (7, "C", 78), (8, "C", 21)]
-LINKS = [(2, 1, 4), (2, 4, 2), (3, 2, 5), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 2), (7, 3, 8), (7, 6, 9), (8, 6, 2), (8, 7, 3)]
+# A graph for these tests with a cycle (11, 12, 13), a loop at 14, parallel edges
+# from 15 to 11, a sink (16) and a vertex without edges (17): id, carrier, age.
+PEOPLE = [(11, "north", 31), (12, "south", 44), (13, "north", 27), (14, "south", 60), (15, "north", 52), (16, None, 19), (17, "south", None)]
+CALLS = [(11, 12, 6), (12, 13, 1), (13, 11, 9), (14, 14, 2), (15, 11, 3), (15, 11, 7), (14, 16, 1), (12, 16, 8)]
 
 
 @pytest.fixture
 def small(spark):
     subs = spark.createDataFrame(
-        [(i, f"n{i}", c, "F", a) for i, c, a in VERTICES], "sub_id long, name string, carrier string, gender string, age int"
+        [(i, f"n{i}", c, "F", a) for i, c, a in PEOPLE], "sub_id long, name string, carrier string, gender string, age int"
     )
-    links = spark.createDataFrame(LINKS, "caller long, callee long, calls int")
+    links = spark.createDataFrame(CALLS, "caller long, callee long, calls int")
     return subs, links
 
 
-def test_small_graph_golden_values(spark, small):
+def test_small_graph(spark, small):
     subs, links = small
     v, e = g.resolve_vertices(subs, links), g.call_graph_edges(links)
     size = g.graph_size(subs, links).first()
-    assert (size.num_edges, size.num_vertices) == (12, 8)
-    assert {r.id: r.in_degree for r in g.in_degrees(e).collect()} == {1: 2, 2: 2, 3: 2, 4: 1, 6: 4, 7: 1}
-    assert {r.id: r.out_degree for r in g.out_degrees(e).collect()} == {2: 2, 3: 2, 4: 1, 5: 3, 7: 2, 8: 2}
-    assert {r.id: r.degree for r in g.degrees(e).collect()} == {1: 2, 2: 4, 3: 4, 4: 2, 5: 3, 6: 4, 7: 3, 8: 2}
-    nb = {r.id: (r.callers, r.total_age) for r in g.aggregate_neighbours(v, e).collect()}
-    assert nb == {1: (1, 42), 2: (2, 48), 3: (2, 103), 6: (1, 78)}
-    avg = {r.id: r.avg_age for r in g.neighbour_average(g.aggregate_neighbours(v, e)).collect()}
-    assert avg == {1: 42, 2: 24, 3: 51, 6: 78}
-    assert sorted((r.src, r.dst) for r in g.subgraph_by_edge(e, "calls > 5").collect()) == [(5, 3), (7, 3), (7, 6)]
-    kept, ke = g.subgraph_by_vertex_edge(v, e, "carrier = 'A'", "calls > 1")
-    assert sorted(r.id for r in kept.collect()) == [1, 3, 5, 6]
-    assert sorted((r.src, r.dst) for r in ke.collect()) == [(3, 6), (5, 3), (5, 6)]
-    assert g.triplets(v, e).count() == 12
+    assert (size.num_edges, size.num_vertices) == (8, 7)
+    assert {r.id: r.in_degree for r in g.in_degrees(e).collect()} == {11: 3, 12: 1, 13: 1, 14: 1, 16: 2}
+    assert {r.id: r.out_degree for r in g.out_degrees(e).collect()} == {11: 1, 12: 2, 13: 1, 14: 2, 15: 2}
+    assert {r.id: r.degree for r in g.degrees(e).collect()} == {11: 4, 12: 3, 13: 2, 14: 3, 15: 2, 16: 2}
+    # Older callers: 12 of 13 (44), 15 of 11 twice (52), 14 and 12 of 16 (60 and 44).
+    neighbours = {r.id: (r.callers, r.total_age) for r in g.aggregate_neighbours(v, e).collect()}
+    assert neighbours == {11: (2, 104), 13: (1, 44), 16: (2, 104)}
+    assert {r.id: r.avg_age for r in g.neighbour_average(g.aggregate_neighbours(v, e)).collect()} == {11: 52, 13: 44, 16: 52}
+    assert sorted((r.src, r.dst) for r in g.subgraph_by_edge(e, "calls > 5").collect()) == [(11, 12), (12, 16), (13, 11), (15, 11)]
+    kept, ke = g.subgraph_by_vertex_edge(v, e, "carrier = 'north'", "calls > 3")
+    assert sorted(r.id for r in kept.collect()) == [11, 13, 15]
+    assert sorted((r.src, r.dst) for r in ke.collect()) == [(13, 11), (15, 11)]
+    assert g.triplets(v, e).count() == 8
 
 
 def test_small_graph_pagerank(spark, small):
     subs, links = small
     v, e = g.resolve_vertices(subs, links), g.call_graph_edges(links)
     ranks = {r.id: r.rank for r in g.pagerank(spark, v.select("id"), e).collect()}
-    expected = {1: 0.523534, 2: 0.312921, 3: 0.283344, 4: 0.282991, 5: 0.15, 6: 0.467515, 7: 0.21375, 8: 0.15}
-    for k, val in expected.items():
-        assert abs(ranks[k] - val) < 1e-6
-    names = g.ranks_with_names(subs, g.pagerank(spark, v.select("id"), e))
-    assert names.count() == 8
+    expected = _brute_pagerank([i for i, _, _ in PEOPLE], [(a, b) for a, b, _ in CALLS])
+    assert ranks == pytest.approx(expected)
+    assert ranks[15] == ranks[17] == 0.15
+    assert g.ranks_with_names(subs, g.pagerank(spark, v.select("id"), e)).count() == 7
     norm = g.normalize_ranks(g.pagerank(spark, v.select("id"), e)).collect()
-    assert abs(sum(r.rank for r in norm) - 8) < 1e-9
+    assert abs(sum(r.rank for r in norm) - 7) < 1e-9
+
+
+def test_report_writes_both_subgraphs_with_vertices(spark, small, scratch):
+    graph_jobs.call_graph_report(spark, *small, scratch)
+    read = lambda name: spark.read.parquet(os.path.join(scratch, name))
+    assert read("subgraph_edge/vertices").count() == 7 and read("subgraph_edge/edges").count() == 4
+    assert read("subgraph_vertex_edge/vertices").count() == read("vertices").where(F.col("carrier") == graph_jobs.DEFAULT_CARRIER).count()
+    assert read("size").first().num_vertices == 7
 
 
 def test_chain_pagerank(spark):

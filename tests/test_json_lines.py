@@ -45,13 +45,27 @@ def test_line_kinds(spark):
     assert valid[12].dst_ip == "b" and valid[10].timestamp == 5
 
 
+def test_one_object_and_nothing_else(spark):
+    valid = [
+        '{"timestamp":1,"ext":{"src_ip":17}}', """{"timestamp":1,"note":"'time': 5"}""", '{"timestamp":1}\r', '{"timestamp":1}\t', "{}",
+    ]
+    malformed = [
+        '{"timestamp":1}}', '{"timestamp":1} {"timestamp":2}', '{"timestamp":1},{"timestamp":2}', '{"timestamp":1} junk }', '{"time":NaN}',
+        '{"timestamp":1.5}', "[1]", "null",
+    ]
+    lines = _lines(spark, valid + malformed + ["\r"])
+    assert [r.line_no for r in jl.flow_records_from_lines(lines).orderBy("line_no").collect()] == list(range(1, len(valid) + 1))
+    assert [r.corrupt_record for r in jl.corrupt_lines(lines).orderBy("line_no").collect()] == malformed
+    plan = jl.flow_records_from_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_every_nonblank_line_once(spark):
     lines = spark.read.parquet(os.path.join(data_dir("odd"), "flow_lines.parquet"))
-    c = jl.classify_lines(lines)
     total = lines.count()
     n_valid = jl.flow_records_from_lines(lines).count()
     n_bad = jl.corrupt_lines(lines).count()
-    n_blank = c.where("_blank").count()
+    n_blank = lines.where("trim(line) = ''").count()
     assert n_valid + n_bad + n_blank == total
     keys = jl.flow_records_from_lines(lines).select("file_name", "line_no").unionByName(
         jl.corrupt_lines(lines).select("file_name", "line_no")
@@ -78,15 +92,31 @@ def test_file_reader_round_trip(spark, scratch):
 
 def test_ingest_is_idempotent(spark, scratch):
     lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flow_lines.parquet"))
-    first = sorted(map(tuple, json_jobs.ingest_partitioned(spark, lines, scratch).collect()))
-    second = sorted(map(tuple, json_jobs.ingest_partitioned(spark, lines, scratch).collect()))
+    first = sorted(map(str, json_jobs.ingest_partitioned(spark, lines, scratch).collect()))
+    second = sorted(map(str, json_jobs.ingest_partitioned(spark, lines, scratch).collect()))
     assert first == second
     assert len(first) == jl.flow_records_from_lines(lines).count()
-    days = spark.read.parquet(os.path.join(scratch, "flows")).select("event_date").distinct().count()
-    assert days >= 1
-    assert any(d.startswith("event_date=") for d in os.listdir(os.path.join(scratch, "flows")))
-    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine")).count()
-    assert quarantined == jl.corrupt_lines(lines).count()
+    assert any(d.startswith("event_date=") for d in os.listdir(os.path.join(scratch, "status=valid")))
+
+
+def test_ingest_keeps_other_files_of_the_day(spark, scratch):
+    # Made-up lines of two files that cover the same day.
+    def file(name, second):
+        texts = [json.dumps(GOOD | {"timestamp": second}), "broken", json.dumps(GOOD | {"timestamp": second * 10**6}), " "]
+        return spark.createDataFrame([(name, i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+
+    a, b = file("dir/a.json", 1772409626), file("dir/b.json", 1772409627)
+    for lines in (a, b, a):
+        valid, bad = json_jobs.land_lines(spark, lines, scratch)
+    assert sorted((r.file_name, r.line_no, str(r.event_date)) for r in valid.collect()) == [
+        (f, n, d) for f in ("dir/a.json", "dir/b.json") for n, d in ((0, "2026-03-02"), (2, "None"))
+    ]
+    assert sorted((r.file_name, r.line_no, r.corrupt_record) for r in bad.collect()) == [(f, 1, "broken") for f in ("dir/a.json", "dir/b.json")]
+
+
+def test_ingest_of_blank_lines_alone(spark, scratch):
+    got = json_jobs.ingest_partitioned(spark, _lines(spark, ["", " "]), os.path.join(scratch, "table"))
+    assert got.count() == 0 and dict(got.dtypes)["event_date"] == "date"
 
 
 def test_port_fanout_job_matches_batch(spark):

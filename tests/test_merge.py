@@ -64,6 +64,6 @@ def test_rows_view_and_sql(spark):
     from synscope.sources.tables import sql_over_view, table_from_rows
 
     # Made-up word rows.
-    words = table_from_rows(spark, [("Spark",), ("Hadoop",), ("Spark",), (None,)], "word string")
+    words = table_from_rows(spark, [("tern",), ("heron",), ("tern",), (None,)], "word string")
     out = sql_over_view(spark, words, "made_up_words", "SELECT word, count(1) AS n FROM made_up_words GROUP BY word")
-    assert sorted((r.word or "", r.n) for r in out.collect()) == [("", 1), ("Hadoop", 1), ("Spark", 2)]
+    assert sorted((r.word or "", r.n) for r in out.collect()) == [("", 1), ("heron", 1), ("tern", 2)]

@@ -131,3 +131,12 @@ def test_syn_rates_equal_batch(spark):
     batch = flow_ops.syn_flow_rates(_batch_flows(spark))
     assert streamed.count() > 0
     assert _table(streamed) == _table(batch.select(*streamed.columns))
+
+
+def test_folder_of_part_files_equals_single_file(spark, scratch):
+    single = data_dir("sf0.001")
+    _batch_messages(spark, "sf0.001").repartition(3).write.parquet(os.path.join(scratch, "flow_messages.parquet"))
+    for job in (stream_jobs.message_stream_archive_job, stream_jobs.stream_flow_decode, stream_jobs.stream_port_fanout):
+        found = job(spark, scratch)
+        assert found.count() > 0
+        assert _table(found) == _table(job(spark, single))
