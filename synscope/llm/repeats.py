@@ -17,7 +17,9 @@ MIN_BYTES = 50
 # An anchor is so many bytes of each string of MIN_BYTES: those with the lowest hash.
 ANCHOR_BYTES = 12
 # Text that one group of anchors is meant to cover.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_500_000
+# Text that is cut at once, unless a single document is longer.
+PORTION_BYTES = 8_000_000
 # Fragments whose suffixes are sorted at once, more only where one anchor has more.
 SORTED_FRAGMENTS = 4000
 
@@ -150,26 +152,30 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group, row, start, fragments = [], [], [], []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                raw = (text or "").encode("utf-8", "surrogatepass")
-                anchors, starts, ends = anchored_fragments(raw, min_bytes, anchor_bytes)
-                group.append((anchors % np.uint64(groups)).astype(np.int64))
-                row.append(np.full(len(starts), i))
-                start.append(starts)
-                fragments += [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-            if not fragments:
-                continue
-            dealt, rows = np.concatenate(group), np.concatenate(row)
-            table = pa.table([batch["id"].take(pa.array(rows)), batch["version"].take(pa.array(rows)), np.concatenate(start), pa.array(fragments, pa.binary())], schema=fields)
-            del fragments
-            order = np.argsort(dealt, kind="stable")
-            heads = np.flatnonzero(np.append(True, np.diff(dealt[order]) != 0)).tolist()
-            for a, b in zip(heads, [*heads[1:], len(order)]):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, fields, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_table(table.take(pa.array(order[a:b])))
-                yield pa.RecordBatch.from_arrays([pa.array([dealt[order[a]]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
+            portion = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // PORTION_BYTES
+            heads = np.flatnonzero(np.append(True, np.diff(portion) != 0)) if len(portion) else []
+            for first, last in zip(heads, [*heads[1:], len(portion)]):
+                yield from parcel(batch.slice(first, last - first))
+
+    def parcel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        group, row, start, fragments = [], [], [], []
+        for i, text in enumerate(batch["text"]):
+            raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
+            anchors, starts, ends = anchored_fragments(raw, min_bytes, anchor_bytes)
+            group.append((anchors % np.uint64(groups)).astype(np.int64))
+            row.append(np.full(len(starts), i))
+            start.append(starts)
+            fragments += [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        dealt, rows = np.concatenate(group), np.concatenate(row)
+        table = pa.table([batch["id"].take(pa.array(rows)), batch["version"].take(pa.array(rows)), np.concatenate(start), pa.array(fragments, pa.binary())], schema=fields)
+        del fragments
+        order = np.argsort(dealt, kind="stable")
+        heads = np.flatnonzero(np.append(True, np.diff(dealt[order]) != 0)).tolist() if len(order) else []
+        for a, b in zip(heads, [*heads[1:], len(order)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, fields, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as out:
+                out.write_table(table.take(pa.array(order[a:b])))
+            yield pa.RecordBatch.from_arrays([pa.array([dealt[order[a]]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
 
     def search(parcels: pa.Table) -> pa.Table:
         table = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in parcels["fragments"]]).combine_chunks()
