@@ -19,7 +19,7 @@ LANDMARKS = 96
 PENALTY = 1e-3
 UNKNOWN = "und"
 # Texts are scored in batches of so many.
-BATCH = 512
+BATCH = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -10,7 +10,7 @@ import tiktoken
 
 # How byte-level BPE files of this kind split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 def byte_characters() -> dict[str, int]:
