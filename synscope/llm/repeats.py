@@ -15,7 +15,7 @@ from synscope.llm.frames import document_id, pack, stored, unpack
 
 MIN_BYTES = 50
 # An anchor is so many bytes of each string of MIN_BYTES: those with the lowest hash.
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 10
 # Text that one group of anchors is meant to cover.
 GROUP_BYTES = 1_500_000
 # Text that is cut at once, unless a single document is longer.
@@ -51,7 +51,11 @@ def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_
         step = min(done, wide - done)
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
         done += step
+    # In periodic text an anchor goes on and on; its fragments don't.
     starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+    runs = np.diff(np.append(starts, len(lowest)))
+    pieces = -(-runs // wide)
+    starts = np.repeat(starts, pieces) + wide * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     ends = np.append(starts[1:], len(lowest)) + size - 1
     return lowest[starts], starts, ends
 
@@ -105,42 +109,39 @@ def maximal_repeats(before: np.ndarray, shared: np.ndarray, size: int) -> Iterat
                 stack.append((first, length))
 
 
-def occurrences(ids: np.ndarray, fragments: list[bytes], min_bytes: int) -> np.ndarray:
-    """Rows (fragment, start in it, length, smallest id) for all occurrences of maximal repeats."""
+def repeated_parts(ids: np.ndarray, fragments: list[bytes], min_bytes: int) -> np.ndarray:
+    """Rows (fragment, start in it, length) for what a fragment repeats from smaller ids.
+
+    Fragments are shorter than twice ``min_bytes``, so the repeats in one overlap
+    and make up a single part.
+    """
     kinds: dict[bytes, int] = {}
     kind = np.array([kinds.setdefault(f, len(kinds)) for f in fragments])
     first = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(first, kind, ids)
-    lengths = np.array([len(f) for f in kinds])
-    # Equal fragments are one text of the suffix array. As a whole they repeat each other.
-    several = np.zeros(len(kinds), bool)
-    several[kind[ids != first[kind]]] = True
-    copies = np.flatnonzero(several[kind])
-    found = [np.stack([copies, np.zeros_like(copies), lengths[kind[copies]], first[kind[copies]]])]
+    # Equal fragments are one text of the suffix array, which stands for the smallest id.
+    low, high = np.full(len(kinds), np.iinfo(np.int64).max), np.zeros(len(kinds), np.int64)
     owner, start, before, shared = suffix_array(list(kinds), min_bytes)
-    repeats = np.array(list(maximal_repeats(before, shared, min_bytes)), np.int64).reshape(-1, 3).T
-    if repeats.size:
-        low, high, length = repeats
-        inside = high - low + 1
-        suffix = np.arange(inside.sum()) - np.repeat(np.cumsum(inside) - inside - low, inside)
-        smallest = np.minimum.reduceat(first[owner[suffix]], np.cumsum(inside) - inside)
-        # Back from each distinct fragment to all that equal it.
-        members, copies = np.argsort(kind, kind="stable"), np.bincount(kind)
-        begin, n = (np.cumsum(copies) - copies)[owner[suffix]], copies[owner[suffix]]
-        member = members[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - begin, n)]
-        found.append(np.stack([member, np.repeat(start[suffix], n), np.repeat(np.repeat(length, inside), n), np.repeat(np.repeat(smallest, inside), n)]))
-    return np.concatenate(found, axis=1).T
+    for begin, end, length in maximal_repeats(before, shared, min_bytes):
+        inside, at = owner[begin : end + 1], start[begin : end + 1]
+        later = first[inside] > first[inside].min()
+        np.minimum.at(low, inside[later], at[later])
+        np.maximum.at(high, inside[later], at[later] + length)
+    # The other equal fragments are repeated as a whole.
+    copy = ids != first[kind]
+    low, high = np.where(copy, 0, low[kind]), np.where(copy, [len(f) for f in fragments], high[kind])
+    found = np.flatnonzero(high)
+    return np.stack([found, low[found], high[found] - low[found]], axis=1)
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """All occurrences of the maximal repeats of at least ``min_bytes`` bytes across documents.
+    """What documents repeat, in at least ``min_bytes`` bytes on end, from documents with smaller ids.
 
     ``docs`` needs ``doc_id`` and ``text``; texts count as UTF-8 bytes. Returns
     ``id`` (``doc_id``; null as the smallest number), ``version`` (hash of the
-    text), ``start``, ``length`` and ``first_id``, the smallest id that holds
-    the passage. Passages are maximal within the fragments that
-    :func:`anchored_fragments` cuts; those of a longer passage overlap, so their
-    union is the whole of it. Anchors that a single id holds are left out.
+    text), ``start`` and ``length``. The maximal repeats are those within the
+    fragments that :func:`anchored_fragments` cuts; the rows of a longer passage
+    overlap, so their union is the whole of it.
 
     Fragments of many documents travel together, compressed, to the group of
     their anchor.
@@ -173,7 +174,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         heads = np.flatnonzero(np.append(True, np.diff(dealt[order]) != 0)).tolist() if len(order) else []
         for a, b in zip(heads, [*heads[1:], len(order)]):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, fields, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as out:
+            with pa.ipc.new_stream(sink, fields, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as out:
                 out.write_table(table.take(pa.array(order[a:b])))
             yield pa.RecordBatch.from_arrays([pa.array([dealt[order[a]]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
 
@@ -193,19 +194,19 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         # Whole anchors, so many that they make up a portion.
         portion = np.cumsum(sizes) // SORTED_FRAGMENTS
         ends = np.cumsum(sizes)[np.append(np.diff(portion) != 0, True)] if len(sizes) else []
-        found = [np.empty((0, 4), np.int64)]
+        found = [np.empty((0, 3), np.int64)]
         for a, b in zip([0, *ends[:-1]], ends):
             rows = order[a:b]
-            part = occurrences(ids[rows], table["fragment"].take(pa.array(rows)).to_pylist(), min_bytes)
+            part = repeated_parts(ids[rows], table["fragment"].take(pa.array(rows)).to_pylist(), min_bytes)
             part[:, 0] = rows[part[:, 0]]
             found.append(part)
-        row, at, length, smallest = np.concatenate(found).T
+        row, at, length = np.concatenate(found).T
         picked = table.select(["id", "version", "start"]).take(pa.array(row))
-        return pa.table({"id": picked["id"], "version": picked["version"], "start": picked["start"].to_numpy() + at, "length": length, "first_id": smallest})
+        return pa.table({"id": picked["id"], "version": picked["version"], "start": picked["start"].to_numpy() + at, "length": length})
 
     rows = docs.select(document_id().alias("id"), F.xxhash64("text").alias("version"), "text")
     parcels = rows.mapInArrow(cut, "group long, fragments binary")
-    return parcels.groupBy("group").applyInArrow(search, "id long, version long, start long, length long, first_id long")
+    return parcels.groupBy("group").applyInArrow(search, "id long, version long, start long, length long")
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -236,8 +237,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
             n = np.array(counts, np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, pa.binary()), *map(pa.array, n)], names=["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    repeated = repeated_passages(docs, min_bytes).where("id > first_id")
-    spans = stored(repeated.groupBy("id", "version", "start").agg(F.max("length").alias("length")), "repeated_spans")
+    spans = stored(repeated_passages(docs, min_bytes), "repeated_spans")
     spans = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     rows = pack(docs, id=document_id(), version=F.xxhash64("text")).join(spans, ["id", "version"], "left").select("row", F.col("row.text").alias("text"), "spans")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
