@@ -61,8 +61,9 @@ def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_
 
 
 def suffix_array(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted suffixes of at least ``size`` bytes of all texts, with common prefixes.
+    """Sorted suffixes of all texts that share their first ``size`` bytes with others, with common prefixes.
 
+    Suffixes whose first ``size`` bytes have a hash of their own can't share them.
     Returns for each suffix its text, its start, the byte before it (-1 at the
     start of a text) and the length of the prefix it shares with the next one.
     """
@@ -73,6 +74,9 @@ def suffix_array(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray,
     widest = int(lengths.max())
     whole = np.frombuffer(b"".join(texts) + bytes(widest), np.uint8)
     at = (np.cumsum(lengths) - lengths)[owner] + start
+    _, same, copies = np.unique(rolling_hashes(whole.tobytes(), size)[at], return_inverse=True, return_counts=True)
+    often = copies[same] > 1
+    owner, start, at = owner[often], start[often], at[often]
     rows = np.lib.stride_tricks.sliding_window_view(whole, widest)[at]
     left = lengths[owner] - start
     rows = np.where(np.arange(widest) < left[:, None], rows, 0)
