@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from synscope.plans import detection_jobs, flow_reports, graph_jobs, tag_jobs, word_jobs
+from synscope.plans import detection_jobs, flow_reports, graph_jobs, tag_jobs, traffic_jobs, word_jobs
 from tests.conftest import data_dir, duck, rows_of, same_bag, sql_rows
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (detection_jobs.accuracy_text, detection_jobs.ACCURACY_TEXT_SQL),
     (detection_jobs.score_probes, detection_jobs.SCORE_PROBES_SQL),
     (detection_jobs.probe_tag_agreement, detection_jobs.PROBE_TAG_AGREEMENT_SQL),
+    (traffic_jobs.syn_incident_job, traffic_jobs.SYN_INCIDENTS_SQL),
+    (traffic_jobs.attack_campaigns, traffic_jobs.ATTACK_CAMPAIGNS_SQL),
+    (traffic_jobs.target_baseline_deviation, traffic_jobs.TARGET_BASELINE_DEVIATION_SQL),
+    (traffic_jobs.flow_late_arrivals, traffic_jobs.FLOW_LATE_ARRIVALS_SQL),
 ]
 
 ORDERED = {flow_reports.port_fanout_sorted, flow_reports.flow_preview, flow_reports.flow_schema_describe}
