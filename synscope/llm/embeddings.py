@@ -22,6 +22,8 @@ RECALL = 0.97
 COMPANIONS = 64
 # Vectors of a bucket that are compared in one piece of work.
 PART = 2048
+# Vectors whose keys are computed at once.
+HASHED = 1024
 SEED = 5
 
 
@@ -125,8 +127,12 @@ def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = batch.column("vector").to_pylist()
-            keys = [bucket_keys(unit(np.frombuffer(x, kind)[None]), each, tables)[0] for x in raw]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], names=["vector", "id", "copies", "keys"])
+            keys, sizes = np.empty((len(raw), tables), np.int64), np.array([len(x) for x in raw])
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                for some in np.array_split(rows, math.ceil(len(rows) / HASHED)):
+                    keys[some] = bucket_keys(unit(np.array([np.frombuffer(raw[i], kind) for i in some])), each, tables)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))], names=["vector", "id", "copies", "keys"])
 
     keyed = stored(merged.select("vector", "id", "copies").mapInArrow(hashed, "vector binary, id long, copies long, keys array<long>"), "embedding_keys")
     sizes = keyed.select(F.posexplode("keys").alias("table", "key")).groupBy("table", "key").agg(F.count("key").alias("n")).where("n > 1")
