@@ -11,19 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synscope.llm.frames import document_id, pack, stored, unpack
+from synscope.llm.frames import SMALLEST_ID, document_id, pack, stored, unpack
 
 MIN_BYTES = 50
 # An anchor is so many bytes of each string of MIN_BYTES: those with the lowest hash.
 ANCHOR_BYTES = 10
 # Text that one group of anchors is meant to cover.
 GROUP_BYTES = 1_500_000
+# Text in which the anchors that many fragments share are looked for.
+SAMPLE_BYTES = 16_000_000
 # Text that is cut at once, unless a single document is longer.
 PORTION_BYTES = 8_000_000
 # Fragments whose suffixes are sorted at once, more only where one anchor has more.
 SORTED_FRAGMENTS = 4000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_NONE = np.empty(0, np.uint64)
 
 
 def rolling_hashes(text: bytes, size: int) -> np.ndarray:
@@ -36,7 +39,32 @@ def rolling_hashes(text: bytes, size: int) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))) * _MIX
 
 
-def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchor_hashes(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_BYTES, crowded: np.ndarray = _NONE) -> np.ndarray:
+    """For each string of ``size`` bytes, the lowest hash of the strings of ``anchor`` bytes in it.
+
+    Where that is one of ``crowded`` (sorted), a longer anchor takes its place,
+    and where that is crowded too, the whole string.
+    """
+
+    def lowest(anchor: int) -> np.ndarray:
+        found, done, wide = rolling_hashes(text, anchor), 1, size - anchor + 1
+        while done < wide:
+            step = min(done, wide - done)
+            found = np.minimum(found[: len(found) - step], found[step:])
+            done += step
+        return found
+
+    found = lowest(anchor)
+    for longer in ((anchor + size) // 2, size) if len(crowded) else ():
+        heads = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        full = crowded[np.minimum(np.searchsorted(crowded, found[heads]), len(crowded) - 1)] == found[heads]
+        if not full.any():
+            break
+        found = np.where(np.repeat(full, np.diff(np.append(heads, len(found)))), lowest(longer), found)
+    return found
+
+
+def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_BYTES, crowded: np.ndarray = _NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut a text into overlapping fragments that hold each string of ``size`` bytes once.
 
     Strings that follow each other and have the same anchor share a fragment.
@@ -46,11 +74,7 @@ def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_
     """
     if len(text) < size:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    lowest, done, wide = rolling_hashes(text, anchor), 1, size - anchor + 1
-    while done < wide:
-        step = min(done, wide - done)
-        lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
-        done += step
+    lowest, wide = anchor_hashes(text, size, anchor, crowded), size - anchor + 1
     # In periodic text an anchor goes on and on; its fragments don't.
     starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
     runs = np.diff(np.append(starts, len(lowest)))
@@ -60,6 +84,32 @@ def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_
     return lowest[starts], starts, ends
 
 
+def crowded_anchors(docs: DataFrame, size: int, min_bytes: int = MIN_BYTES) -> np.ndarray:
+    """Anchors that over ``GROUP_BYTES`` of different fragments are likely to share, sorted.
+
+    They are estimated from a sample of the texts, which have ``size`` bytes in
+    all. What is repeated doesn't depend on them, only how evenly the search for
+    it is spread.
+    """
+    share = min(1.0, SAMPLE_BYTES / max(size, 1))
+    short = min(ANCHOR_BYTES, min_bytes)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
+                for anchor in (short, (short + min_bytes) // 2):
+                    anchors, starts, ends = anchored_fragments(raw, min_bytes, anchor)
+                    fragments = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), fragments], names=["anchor", "fragment"])
+
+    sample = docs.select("text").sample(share, seed=1) if share < 1 else docs.select("text")
+    found = sample.mapInArrow(cut, "anchor long, fragment binary")
+    found = found.select("anchor", F.xxhash64("fragment").alias("kind"), F.octet_length("fragment").alias("n")).distinct()
+    crowded = found.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > GROUP_BYTES * share)
+    return np.sort(np.array([r["anchor"] for r in crowded.select("anchor").collect()], np.int64).view(np.uint64))
+
+
 def suffix_array(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted suffixes of all texts that share their first ``size`` bytes with others, with common prefixes.
 
@@ -138,22 +188,39 @@ def repeated_parts(ids: np.ndarray, fragments: list[bytes], min_bytes: int) -> n
     return np.stack([found, low[found], high[found] - low[found]], axis=1)
 
 
-def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """What documents repeat, in at least ``min_bytes`` bytes on end, from documents with smaller ids.
-
-    ``docs`` needs ``doc_id`` and ``text``; texts count as UTF-8 bytes. Returns
-    ``id`` (``doc_id``; null as the smallest number), ``version`` (hash of the
-    text), ``start`` and ``length``. The maximal repeats are those within the
-    fragments that :func:`anchored_fragments` cuts; the rows of a longer passage
-    overlap, so their union is the whole of it.
+def settle_copies(ids: np.ndarray, versions: np.ndarray, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort out equal fragments, so that one of them can stand for the others.
 
-    Fragments of many documents travel together, compressed, to the group of
-    their anchor.
+    Returns the rows to search on, the rows that repeat a smaller id as a whole,
+    and pairs (row, row to search on) for what one text holds several times.
+    """
+    kind = fragments.dictionary_encode().indices.to_numpy()
+    first = np.full(len(kind), np.iinfo(np.int64).max)
+    np.minimum.at(first, kind, ids)
+    copies, rest = np.flatnonzero(ids != first[kind]), np.flatnonzero(ids == first[kind])
+    # The smallest id repeats nothing, so one text can stand for all that have it.
+    text = np.where(ids[rest] == SMALLEST_ID, 0, versions[rest])
+    order = np.lexsort((text, kind[rest]))
+    rest, text = rest[order], text[order]
+    head = np.append(True, (kind[rest][1:] != kind[rest][:-1]) | (text[1:] != text[:-1]))[: len(rest)]
+    stands = rest[head][np.cumsum(head) - 1]
+    return np.sort(rest[head]), copies, np.stack([rest[~head], stands[~head]])
+
+
+def dealt_fragments(docs: DataFrame, min_bytes: int = MIN_BYTES) -> tuple[DataFrame, int, np.ndarray]:
+    """Fragments of all texts, dealt to groups by their anchors, and what is known of copies.
+
+    Returns a table of ``group`` and ``fragments``, an Arrow stream of the
+    fragments of many documents, compressed; the number of groups; and the
+    crowded anchors. Of equal fragments that are cut together only those of the
+    smallest id go to the group of their anchor. Rows for the others are final
+    and go to groups with higher numbers.
     """
     anchor_bytes = min(ANCHOR_BYTES, min_bytes)
     fields = pa.schema({"id": pa.int64(), "version": pa.int64(), "start": pa.int64(), "fragment": pa.binary()})
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
+    crowded = crowded_anchors(docs, size, min_bytes) if groups > 1 else _NONE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,33 +229,62 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             for first, last in zip(heads, [*heads[1:], len(portion)]):
                 yield from parcel(batch.slice(first, last - first))
 
+    def packed(group: int, table: pa.Table) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as out:
+            out.write_table(table)
+        return pa.RecordBatch.from_arrays([pa.array([group], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
+
     def parcel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         group, row, start, fragments = [], [], [], []
         for i, text in enumerate(batch["text"]):
             raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
-            anchors, starts, ends = anchored_fragments(raw, min_bytes, anchor_bytes)
+            anchors, starts, ends = anchored_fragments(raw, min_bytes, anchor_bytes, crowded)
             group.append((anchors % np.uint64(groups)).astype(np.int64))
             row.append(np.full(len(starts), i))
             start.append(starts)
             fragments += [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-        dealt, rows = np.concatenate(group), np.concatenate(row)
-        table = pa.table([batch["id"].take(pa.array(rows)), batch["version"].take(pa.array(rows)), np.concatenate(start), pa.array(fragments, pa.binary())], schema=fields)
-        del fragments
-        order = np.argsort(dealt, kind="stable")
-        heads = np.flatnonzero(np.append(True, np.diff(dealt[order]) != 0)).tolist() if len(order) else []
+        if not fragments:
+            return
+        dealt, rows, starts = np.concatenate(group), np.concatenate(row), np.concatenate(start)
+        fragments = pa.array(fragments, pa.binary())
+        ids, versions = batch["id"].to_numpy()[rows], batch["version"].to_numpy()[rows]
+        searched, copies, (again, stands) = settle_copies(ids, versions, fragments)
+        if len(copies) + len(again):
+            known = np.concatenate([copies, again])
+            lengths = np.append(pc.binary_length(fragments).to_numpy()[copies], np.zeros(len(again), np.int64))
+            settled = [ids[known], versions[known], starts[np.concatenate([copies, stands])], starts[known], lengths]
+            yield packed(groups + int(versions[0]) % groups, pa.table(settled, names=["id", "version", "fragment", "start", "length"]))
+        table = pa.table([ids, versions, starts, fragments], schema=fields)
+        order = searched[np.argsort(dealt[searched], kind="stable")]
+        heads = np.flatnonzero(np.append(True, np.diff(dealt[order]) != 0)).tolist()
         for a, b in zip(heads, [*heads[1:], len(order)]):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, fields, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as out:
-                out.write_table(table.take(pa.array(order[a:b])))
-            yield pa.RecordBatch.from_arrays([pa.array([dealt[order[a]]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
+            yield packed(int(dealt[order[a]]), table.take(pa.array(order[a:b])))
+
+    rows = docs.select(document_id().alias("id"), F.xxhash64("text").alias("version"), "text")
+    return rows.mapInArrow(cut, "group long, fragments binary"), groups, crowded
+
+
+def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """What documents repeat, in at least ``min_bytes`` bytes on end, from documents with smaller ids.
 
-    def search(parcels: pa.Table) -> pa.Table:
+    ``docs`` needs ``doc_id`` and ``text``; texts count as UTF-8 bytes. Returns
+    ``id`` (``doc_id``; null as the smallest number), ``version`` (hash of the
+    text), ``fragment`` (where the fragment starts), ``start`` and ``length``.
+    The maximal repeats are those within the fragments that
+    :func:`anchored_fragments` cuts; the rows of a longer passage overlap, so
+    their union is the whole of it. A row of length 0 says that the text has an
+    equal fragment at ``start``, which repeats the same: see :func:`all_spans`.
+    """
+    anchor_bytes = min(ANCHOR_BYTES, min_bytes)
+    parcels, groups, crowded = dealt_fragments(docs, min_bytes)
+
+    def search(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
         table = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in parcels["fragments"]]).combine_chunks()
-        lengths = pc.binary_length(table["fragment"]).to_numpy()
-        begin = np.cumsum(lengths) - lengths
-        hashes = rolling_hashes(b"".join(table["fragment"].to_pylist()) + b"\0", anchor_bytes)
-        anchors = np.minimum.reduceat(hashes, np.stack([begin, begin + lengths - anchor_bytes + 1], axis=1).ravel())[::2]
-        del hashes
+        if key[0].as_py() >= groups:
+            return table
+        lengths = pc.binary_length(table["fragment"]).to_numpy().astype(np.int64)
+        anchors = anchor_hashes(b"".join(table["fragment"].to_pylist()), min_bytes, anchor_bytes, crowded)[np.cumsum(lengths) - lengths]
         ids = table["id"].to_numpy()
         order = np.lexsort((ids, anchors))
         heads = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
@@ -206,11 +302,20 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             found.append(part)
         row, at, length = np.concatenate(found).T
         picked = table.select(["id", "version", "start"]).take(pa.array(row))
-        return pa.table({"id": picked["id"], "version": picked["version"], "start": picked["start"].to_numpy() + at, "length": length})
+        return pa.table({"id": picked["id"], "version": picked["version"], "fragment": picked["start"], "start": picked["start"].to_numpy() + at, "length": length})
 
-    rows = docs.select(document_id().alias("id"), F.xxhash64("text").alias("version"), "text")
-    parcels = rows.mapInArrow(cut, "group long, fragments binary")
-    return parcels.groupBy("group").applyInArrow(search, "id long, version long, start long, length long")
+    return parcels.groupBy("group").applyInArrow(search, "id long, version long, fragment long, start long, length long")
+
+
+def all_spans(found: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Starts and lengths of all that one text repeats, sorted, from its rows of :func:`repeated_passages`."""
+    parts = {x["fragment"]: (x["start"] - x["fragment"], x["length"]) for x in found if x["length"]}
+    spans = [(x["start"], x["length"]) for x in found if x["length"]]
+    for x in found:
+        if not x["length"] and x["fragment"] in parts:
+            at, length = parts[x["fragment"]]
+            spans.append((x["start"] + at, length))
+    return sorted(spans)
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -231,7 +336,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
                 raw = (text or "").encode("utf-8", "surrogatepass")
                 pieces, end, removed, runs = [], 0, 0, 0
-                for start, length in sorted((s["start"], s["length"]) for s in spans or []):
+                for start, length in all_spans(spans or []):
                     runs += start > end or not runs
                     pieces.append(raw[end:start])
                     removed += max(0, start + length - max(end, start))
@@ -242,7 +347,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, pa.binary()), *map(pa.array, n)], names=["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
     spans = stored(repeated_passages(docs, min_bytes), "repeated_spans")
-    spans = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = spans.groupBy("id", "version").agg(F.collect_list(F.struct("fragment", "start", "length")).alias("spans"))
     rows = pack(docs, id=document_id(), version=F.xxhash64("text")).join(spans, ["id", "version"], "left").select("row", F.col("row.text").alias("text"), "spans")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
     done = rows.mapInArrow(remove, schema)

@@ -1,8 +1,12 @@
 """Removal of repeated passages against looking up every string."""
 
 import random
+from collections import Counter
 
-from synscope.llm.repeats import anchored_fragments, drop_repeated_passages, maximal_repeats, suffix_array
+import pyarrow as pa
+
+import synscope.llm.repeats as repeats_module
+from synscope.llm.repeats import anchored_fragments, dealt_fragments, drop_repeated_passages, maximal_repeats, suffix_array
 
 
 def plain(rows, size):
@@ -60,5 +64,24 @@ def test_removes_what_looking_up_every_string_finds(spark):
     assert found == plain(rows, 50)
 
 
+def test_no_group_grows_with_what_many_texts_share(spark, monkeypatch):
+    monkeypatch.setattr(repeats_module, "GROUP_BYTES", 20_000)
+    rng = random.Random(6)
+    # Made-up words; a third of the texts share a passage, a third a short phrase in ever new places, the rest are periodic.
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    words = lambda n: " ".join(word() for _ in range(n))
+    passage = words(60)
+    text = [lambda: f"{words(9)} {passage} {words(9)}", lambda: " ".join(f"{words(4)} some common phrase" for _ in range(9)), lambda: "tick tock " * rng.randrange(30, 90)]
+    rows = [(i, text[i % 3]()) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    parcels, groups, _ = dealt_fragments(docs)
+    held = Counter()
+    for r in parcels.where(f"group < {groups}").collect():
+        held[r["group"]] += sum(map(len, pa.ipc.open_stream(bytes(r["fragments"])).read_all()["fragment"].to_pylist()))
+    assert max(held.values()) < 8 * 20_000
+    found = sorted((r["doc_id"], bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in drop_repeated_passages(docs).collect())
+    assert found == plain(rows, 50)
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
