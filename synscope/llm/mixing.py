@@ -50,30 +50,49 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, budge
     return levels.select("source", "source_size", "source_no", target.alias("target"))
 
 
+def even_step(slots: int) -> int:
+    """A step near the golden ratio of ``slots`` that visits each of them once before any again.
+
+    Of the nearest such steps, the one with the least partial quotients spreads
+    its visits most evenly.
+    """
+
+    def quotients(step: int) -> float:
+        a, b, total = slots, step, 0
+        while b:
+            total, a, b = total + a // b, b, a % b
+        return total if a == 1 else math.inf
+
+    near = round(slots * GOLDEN_RATIO)
+    return min(range(max(1, near - 50), max(1, near + 50) + 1), key=quotients)
+
+
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The order in which the mix visits the sources: ``slot``, ``source_no`` and ``rank``.
 
-    Slot i takes the source in whose part of the cumulative targets the point
-    frac(i * golden ratio) falls. Any stretch of slots therefore holds each
-    source close to its share. ``rank`` numbers a source's slots from 0.
+    Each source gets as many slots as visits to its blocks yield its target; its
+    last block, which can be its only one, is shorter than the others. Fractions
+    of a visit add up over the sources, so they are off by less than one visit each.
+
+    The sources' slots lie end to end, and slot i takes the source at i times
+    :func:`even_step`. Any stretch of slots therefore holds each source close to
+    its share. ``rank`` numbers a source's slots from 0.
     """
     spark = targets.sparkSession
-    slots = math.ceil((targets.agg(F.sum("target")).first()[0] or 0.0) / block_words)
-    every = W.partitionBy(F.lit(0))
-    up_to = F.sum("target").over(every.orderBy("source_no").rowsBetween(W.unboundedPreceding, W.currentRow))
-    ends = targets.select("source_no", "target", up_to.alias("end"), F.sum("target").over(every).alias("all")).where("target > 0")
-    last = F.max("source_no").over(every)
-    ends = ends.select(
-        "source_no",
-        ((F.col("end") - F.col("target")) / F.col("all")).alias("low"),
-        F.when(F.col("source_no") == last, F.lit(1.0)).otherwise(F.col("end") / F.col("all")).alias("high"),
-    )
-    # Neighbours share their border exactly, or a point could fall between them.
-    ends = ends.withColumn("low", F.coalesce(F.lag("high").over(every.orderBy("source_no")), F.lit(0.0)))
-    cell = lambda x: F.least(F.floor(x * CELLS), F.lit(CELLS - 1))
-    cells = ends.select("*", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))).alias("cell"))
-    point = F.col("slot") * GOLDEN_RATIO % 1.0
-    points = spark.range(slots).select(F.col("id").alias("slot")).select("slot", point.alias("point"), cell(point).alias("cell"))
+    size, full = F.col("source_size"), F.floor(F.col("target") / F.col("source_size"))
+    before_last = F.ceil(size / block_words) - 1
+    rest = F.col("target") - full * size
+    in_last = F.greatest(rest - before_last * block_words, F.lit(0.0)) / (size - before_last * block_words)
+    visits = full * (before_last + 1) + F.least(rest / block_words, before_last) + in_last
+    in_order = W.partitionBy(F.lit(0)).orderBy("source_no")
+    ends = targets.where("target > 0").select("source_no", F.floor(F.sum(visits).over(in_order.rowsBetween(W.unboundedPreceding, W.currentRow)) + 0.5).alias("high"))
+    ends = ends.withColumn("low", F.coalesce(F.lag("high").over(in_order), F.lit(0))).where("low < high")
+    slots = ends.agg(F.max("high")).first()[0] or 0
+    cell = lambda x: F.floor(x * F.lit(CELLS / max(slots, 1)))
+    cells = ends.select("*", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high") - 1))).alias("cell"))
+    # The product can exceed 64 bits.
+    point = (F.col("slot").cast("decimal(18,0)") * F.lit(even_step(slots)).cast("decimal(18,0)") % F.lit(max(slots, 1)).cast("decimal(18,0)")).cast("long")
+    points = spark.range(slots).select(F.col("id").alias("slot")).withColumn("point", point).withColumn("cell", cell(F.col("point")))
     visited = points.join(cells, "cell").where("point >= low and point < high").select("slot", "source_no")
     cut = F.floor(F.col("slot") * CUTS / F.lit(max(slots, 1)))
     return running_total(visited, "source_no", cut, [F.col("slot")], F.lit(1), "rank")

@@ -74,6 +74,18 @@ def test_mix_takes_near_target_and_never_too_often(spark):
     assert sorted(again.collect()) == sorted(pieces.collect())
 
 
+def test_small_sources_reach_their_targets(spark):
+    # 20 and 150 words: a source's only or last block is short.
+    rows = [(i, "word " * 20_000, f"large{i}") for i in range(5)]
+    rows += [(100 + i, "word " * (20 if i % 2 else 150), f"small{i}") for i in range(300)]
+    sized, pieces = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = defaultdict(int)
+    for r in pieces.collect():
+        taken[r["id"]] += r["length"]
+    for r in sized.collect():
+        assert taken[r["id"]] == pytest.approx(r["target"], abs=128 if r["id"] < 100 else 1e-6)
+
+
 def test_documents_of_the_mix(spark):
     docs = documents(spark)
     sized, pieces = mix_sources(docs.dropDuplicates(["doc_id", "text"]), block_words=16)
