@@ -69,8 +69,12 @@ def phrase_places(tokens: Column, phrases: dict[str, str]) -> Column:
     return F.filter(places, lambda x: x["label"].isNotNull())
 
 
+def license_tokens(text: str) -> list[str]:
+    return re.sub("[^0-9a-z]+", " ", text.lower()).split()
+
+
 def notice_words(text: str) -> list[str]:
-    return sorted(set(re.sub("[^0-9a-z]+", " ", text.lower()).split()))
+    return sorted(set(license_tokens(text)))
 
 
 def needed(words: int, containment: float) -> int:
@@ -87,7 +91,7 @@ def similar_blocks(blocks: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
     holds enough of a notice must then hold one of the notice's first few words
     (prefix filter), share as many words in all (length filter), and have enough
     words left after the first one in common (position filter). What remains is
-    counted. Returns ``id``, ``line``, ``label`` and ``containment``.
+    counted. Returns ``id``, ``line``, ``label``, ``containment``.
     """
     spark = blocks.sparkSession
     # One row for each word of the notices.
@@ -119,16 +123,21 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     (``doc_id``; null as the smallest number) and ``copy``, which tells repeated
     rows apart. ``scanned`` has a row per document: ``n_words`` and ``places``,
     an array of ``at`` (in words from 0) and ``label`` for each exact phrase of
-    :data:`PHRASES`. ``blocks`` has the lines that :func:`similar_blocks` finds,
-    with the labels of the notices that each holds most of. Null and empty texts
-    have no words.
+    :data:`PHRASES`. ``blocks`` has the blocks that :func:`similar_blocks` finds,
+    by their first ``line``, with the ``labels`` of the notices that each holds most
+    of. Null and empty texts have no words.
+
+    A block is a line with words and as many words of the next lines as a notice
+    can have, since notices are often wrapped.
     """
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, text in notices for w in notice_words(text)})])
     least = min(needed(len(notice_words(text)), containment) for _, text in notices)
+    onward = max(len(license_tokens(text)) for _, text in notices)
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), license_words)
 
     def scan(lines: Column) -> Column:
-        shared = F.transform(lines, lambda words, i: F.struct(i.alias("line"), F.array_intersect(vocabulary, words).alias("shared")))
+        block = lambda words, i: F.slice(F.flatten(F.slice(lines, i + 1, onward + 1)), 1, F.when(F.size(words) > 0, F.size(words) + onward).otherwise(0))
+        shared = F.transform(lines, lambda words, i: F.struct(i.alias("line"), F.array_intersect(vocabulary, block(words, i)).alias("shared")))
         whole = lambda tokens: F.struct(
             F.size(tokens).cast("long").alias("n_words"),
             phrase_places(tokens, PHRASES).alias("places"),

@@ -19,12 +19,17 @@ def plain_places(text):
 
 def plain_blocks(text):
     found = {}
-    for i, line in enumerate((text or "").split("\n")):
-        words = set(re.findall(WORDS, lower(line)))
-        held = [(len(words & (n := set(re.findall(WORDS, lower(notice))))) / len(n), label) for label, notice in NOTICES]
-        best = max(held)[0]
-        if best >= 0.8 - 1e-9:
-            found[i] = (round(best, 9), sorted({label for share, label in held if share == best}))
+    lines = [re.findall(WORDS, lower(line)) for line in (text or "").split("\n")]
+    longest = max(len(re.findall(WORDS, lower(notice))) for _, notice in NOTICES)
+    for i, line in enumerate(lines):
+        words = set(line + sum(lines[i + 1 : i + 1 + longest], [])[:longest]) if line else set()
+        held = []
+        for label, notice in NOTICES:
+            n = set(re.findall(WORDS, lower(notice)))
+            if len(words & n) / len(n) >= 0.8 - 1e-9:
+                held.append((len(words & n) / len(n), label, words & n))
+        if held:
+            found[i] = (round(max(h[0] for h in held), 9), sorted({label for share, label, had in held if share == max(h[0] for h in held)}))
     return found
 
 
@@ -50,6 +55,16 @@ def test_matches_plain_search(spark):
     assert found == {i: b for i, t in enumerate(texts) if (b := plain_blocks(t))}
 
 
+def test_wrapped_notices(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software",
+    ]
+    _, blocks = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {(r["id"], r["line"]): set(r["labels"]) for r in blocks.collect()}
+    assert found == {(0, 0): {"bsd"}, (1, 0): {"mit"}}
+
+
 def test_empty_table(spark):
     scanned, blocks = find_licenses(spark.createDataFrame([], "doc_id long, text string"))
     assert scanned.count() == blocks.count() == 0
