@@ -91,7 +91,8 @@ def similar_blocks(blocks: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
     holds enough of a notice must then hold one of the notice's first few words
     (prefix filter), share as many words in all (length filter), and have enough
     words left after the first one in common (position filter). What remains is
-    counted. Returns ``id``, ``line``, ``label``, ``containment``.
+    counted. Returns ``id``, ``line``, ``label``, ``containment`` and ``held``,
+    the notice's words in the block.
     """
     spark = blocks.sparkSession
     # One row for each word of the notices.
@@ -111,8 +112,8 @@ def similar_blocks(blocks: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
     pairs = words.join(prefixes, "word").where(
         (F.size("shared") >= F.col("least")) & (F.least(F.size("shared") - F.col("at"), F.col("notice_left")) >= F.col("least"))
     )
-    held = F.size(F.array_intersect("shared", "tokens"))
-    found = pairs.where(held >= F.col("least")).select("id", "line", "notice", "label", (held / F.size("tokens")).alias("containment"))
+    found = pairs.withColumn("held", F.array_intersect("shared", "tokens")).where(F.size("held") >= F.col("least"))
+    found = found.select("id", "line", "notice", "label", (F.size("held") / F.size("tokens")).alias("containment"), "held")
     return found.dropDuplicates(["id", "line", "notice"]).drop("notice")
 
 
@@ -124,8 +125,9 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     rows apart. ``scanned`` has a row per document: ``n_words`` and ``places``,
     an array of ``at`` (in words from 0) and ``label`` for each exact phrase of
     :data:`PHRASES`. ``blocks`` has the blocks that :func:`similar_blocks` finds,
-    by their first ``line``, with the ``labels`` of the notices that each holds most
-    of. Null and empty texts have no words.
+    by their first ``line``, with the ``labels`` of the notices in them. Where one
+    notice has all the words that a block holds of another, and more of its own
+    words are there, only the first counts. Null and empty texts have no words.
 
     A block is a line with words and as many words of the next lines as a notice
     can have, since notices are often wrapped.
@@ -151,6 +153,7 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     )
     key = F.struct("id", "copy").alias("id")
     blocks = similar_blocks(scanned.select(key, F.explode("lines").alias("x")).select("id", "x.*"), notices, containment)
-    best = blocks.groupBy("id", "line").agg(F.max("containment").alias("containment"), F.collect_set(F.struct("containment", "label")).alias("found"))
-    labels = F.transform(F.filter("found", lambda x: x["containment"] == F.col("containment")), lambda x: x["label"])
+    best = blocks.groupBy("id", "line").agg(F.max("containment").alias("containment"), F.collect_set(F.struct("containment", "label", "held")).alias("found"))
+    better = lambda x, y: (y["containment"] > x["containment"]) & (F.size(F.array_except(x["held"], y["held"])) == 0)
+    labels = F.array_distinct(F.transform(F.filter("found", lambda x: ~F.exists("found", lambda y: better(x, y))), lambda x: x["label"]))
     return scanned.select("id", "copy", "n_words", "places"), best.select("id.*", "line", "containment", labels.alias("labels"))

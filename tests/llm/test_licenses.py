@@ -29,7 +29,7 @@ def plain_blocks(text):
             if len(words & n) / len(n) >= 0.8 - 1e-9:
                 held.append((len(words & n) / len(n), label, words & n))
         if held:
-            found[i] = (round(max(h[0] for h in held), 9), sorted({label for share, label, had in held if share == max(h[0] for h in held)}))
+            found[i] = (round(max(h[0] for h in held), 9), sorted({label for share, label, had in held if not any(s > share and had <= h for s, _, h in held)}))
     return found
 
 
@@ -55,14 +55,16 @@ def test_matches_plain_search(spark):
     assert found == {i: b for i, t in enumerate(texts) if (b := plain_blocks(t))}
 
 
-def test_wrapped_notices(spark):
+def test_wrapped_and_neighbouring_notices(spark):
     texts = [
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
         "Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software",
+        "All rights reserved. Redistribution and use in source or binary form, with or without modification, are permitted",
+        "Licensed under CC BY-NC 4.0.",
     ]
     _, blocks = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     found = {(r["id"], r["line"]): set(r["labels"]) for r in blocks.collect()}
-    assert found == {(0, 0): {"bsd"}, (1, 0): {"mit"}}
+    assert found == {(0, 0): {"bsd"}, (1, 0): {"mit"}, (2, 0): {"all-rights-reserved", "bsd"}, (3, 0): {"cc-by", "cc-by-nc"}}
 
 
 def test_empty_table(spark):
