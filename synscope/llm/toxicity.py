@@ -96,7 +96,7 @@ class ToxicityModel:
         self.slope, self.shift = float(max(w[0], 0.01)), float(w[1])
 
     def windows(self, text: str | None) -> np.ndarray:
-        """Inputs of all overlapping windows: word evidence, highest and mean 4-gram evidence."""
+        """Inputs of the windows that start at every ``STEP``-th word: word evidence, highest and mean 4-gram evidence."""
         words, grams, starts = parts(text)
         count = max(1, -(-(len(words) - WINDOW) // STEP) + 1)
         inputs = np.zeros(((count - 1) * STEP + WINDOW, 3), np.float32)
@@ -141,8 +141,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a text is toxic, to ``docs``, from ``text`` alone.
 
-    All overlapping windows of a text are scored and the highest counts. Null,
-    empty and wordless texts are one empty window. A column ``score`` is replaced.
+    Windows of ``WINDOW`` words start at every ``STEP``-th word, and the highest
+    score counts. Null, empty and wordless texts are one empty window. A column ``score`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
 
