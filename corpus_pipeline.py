@@ -28,8 +28,14 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognised language, which replaces the stated one."""
-    found = identify_language(docs, train_language_kernel(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents with a recognised language, which replaces the stated one.
+
+    Where no document states a language to learn from, all that have a letter stay as they are.
+    """
+    model = train_language_kernel(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return _as_documents(found.withColumn("lang", F.col("lang_pred")), docs)
 
 

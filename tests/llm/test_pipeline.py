@@ -31,3 +31,9 @@ def test_each_stage_takes_effect(spark, scratch):
     assert max(Counter(r["doc_id"] for r in kept.collect()).values()) == 2
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in kept.collect()}
+
+
+def test_documents_without_stated_languages_stay(spark, scratch):
+    docs = spark.createDataFrame([(1, "one text", None), (2, "é", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_languages(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect())) == [(1, "one text", None), (2, "é", None)]
