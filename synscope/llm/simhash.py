@@ -133,21 +133,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     and compare with A-Z in lower case; a text with fewer words than a shingle
     is one shingle, and one without words has fingerprint 0. Returns a row for
     each row of ``docs``: ``id`` (``doc_id``; null as the smallest number),
-    ``version`` (hash of the text), ``fingerprint`` (long) and ``component_id``,
-    the smallest id in its group. Copies meet in one fingerprint before any are
-    compared.
+    ``version`` (hash of the text), ``fingerprint`` (long), ``group`` (its smallest
+    fingerprint) and ``component_id``, the smallest id in the group. Unlike
+    documents with equal ids are in different groups. Copies meet in one
+    fingerprint before any are compared.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct_fingerprints")
-    groups = connected_components(near_links(first, max_bits))
-    named = first.join(groups, first["id"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(stored(named, "fingerprint_groups"), "fingerprint").select("id", "version", "fingerprint", "component_id")
+    groups = connected_components(near_links(first.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    named = first.join(groups, first["fingerprint"] == groups["node"], "left").select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("group"))
+    named = stored(named, "fingerprint_groups")
+    named = named.drop("id").join(named.groupBy("group").agg(F.min("id").alias("component_id")), "group")
+    return prints.join(named, "fingerprint").select("id", "version", "fingerprint", "group", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of each group of :func:`near_duplicates`.
+    """One document of each group of :func:`near_duplicates`: the one with the smallest ``doc_id``.
 
-    Rows that repeat such a document stay with it.
+    Among texts with that id, the one with the lowest hash stays, once.
     """
-    first = near_duplicates(docs, shingle_words, max_bits).where("id = component_id").select("id").distinct()
-    return unpack(pack(docs, id=document_id()).join(first, "id", "left_semi"))
+    first = near_duplicates(docs, shingle_words, max_bits).groupBy("group").agg(F.min(F.struct("id", "version")).alias("first")).select("first.*")
+    kept = pack(docs, id=document_id(), version=F.xxhash64("text")).join(first, ["id", "version"], "left_semi")
+    return unpack(kept.dropDuplicates(["id", "version"]))

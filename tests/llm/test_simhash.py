@@ -83,5 +83,11 @@ def test_groups_of_documents(spark):
     assert sorted(r["doc_id"] if r["doc_id"] is not None else -(2**63) for r in kept.dropDuplicates(["doc_id"]).collect()) == sorted({c for c in want.values()})
 
 
+def test_one_document_stays_whatever_the_ids(spark):
+    rows = [(None, "same text here"), (None, "same text here"), (None, "quite another one"), (7, "a third text"), (7, "A third text"), (7, "and a fourth")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].lower() for r in kept) == ["a third text", "and a fourth", "quite another one", "same text here"]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
