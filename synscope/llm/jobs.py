@@ -11,15 +11,18 @@ from synscope.llm.embeddings import near_embeddings
 from synscope.llm.language import identify_language, train_language_kernel
 from synscope.llm.licenses import find_licenses
 from synscope.llm.lines import drop_common_lines
+from synscope.llm.merkle import fold, leaf_digest, proof_text, prove_documents
 from synscope.llm.mixing import mix_sources
 from synscope.llm.packing import pack_documents
 from synscope.llm.quality import judge_quality
 from synscope.llm.repeats import drop_repeated_passages
+from synscope.llm.segments import decode_ids, encode_texts
 from synscope.llm.simhash import near_duplicates
 from synscope.llm.toxicity import score_toxicity, train_toxicity
 from synscope.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def default_tokenizer() -> str:
@@ -103,3 +106,26 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents hold: byte counts and a digest of the rest."""
     found = drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    coded = decode_ids(encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks), ranks)
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return coded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal all documents under one root, and find those that have lost their line breaks since.
+
+    Documents whose id has an even CRC-32 are read again without line breaks;
+    their proofs then no longer lead to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    *others, text = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    now = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    rows = docs.select("doc_id", "source", leaf_digest(*others, text).alias("leaf"), leaf_digest(*others, now).alias("leaf_now"))
+    proved = prove_documents(rows, F.col("source"), F.col("doc_id"), F.col("leaf"))
+    folded = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"), fold(F.col("leaf_now"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
