@@ -16,6 +16,7 @@ from synscope.llm.mixing import mix_sources
 from synscope.llm.packing import pack_documents
 from synscope.llm.quality import judge_quality
 from synscope.llm.repeats import drop_repeated_passages
+from synscope.llm.search import search_documents
 from synscope.llm.segments import decode_ids, encode_texts
 from synscope.llm.simhash import near_duplicates
 from synscope.llm.toxicity import score_toxicity, train_toxicity
@@ -129,3 +130,8 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     proved = prove_documents(rows, F.col("source"), F.col("doc_id"), F.col("leaf"))
     folded = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"), fold(F.col("leaf_now"), F.col("path")).alias("folded_root"))
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents most like each benchmark item, to see what a model may have read of it."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
