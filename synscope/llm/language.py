@@ -117,5 +117,6 @@ def identify_language(docs: DataFrame, model: LanguageKernel | None) -> DataFram
                 scores[rows] = out.max(1) / out.sum(1)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = pack(docs, found=predict("text"))
+    # Otherwise a filter on the result would run the model a second time.
+    found = pack(docs, found=predict.asNondeterministic()("text"))
     return unpack(found, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))

@@ -28,6 +28,13 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_a_filter_does_not_repeat_the_model(spark):
+    docs = spark.createDataFrame([(1, "aa")], "doc_id long, text string")
+    known = identify_language(docs, None).where("lang_pred <> 'und'").select("lang_pred", "score")
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_presence_tells_lengths_apart():
     assert ngram_presence("").sum() == 0
     assert ngram_presence("aaa").sum() == 3
