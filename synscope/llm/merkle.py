@@ -13,7 +13,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,11 @@ def numbered(leaves: DataFrame) -> DataFrame:
     return stored(running_total(ranges, "tree", F.col("range"), order, F.lit(1), "at").drop("range"), "manifest_leaves")
 
 
+def in_blocks(rows: DataFrame) -> GroupedData:
+    """Group by ``tree`` and ``block``, as one value: rows that a join has dealt out by tree are dealt out anew."""
+    return rows.groupBy(F.struct("tree", "block").alias("part"))
+
+
 def grow(leaves: DataFrame) -> list[DataFrame]:
     """The layers of blocks over rows ``(tree, at, leaf)``, lowest first.
 
@@ -118,8 +123,8 @@ def grow(leaves: DataFrame) -> list[DataFrame]:
     layers, rows = [], leaves.select("tree", "at", "leaf")
     while True:
         totals = rows.groupBy("tree").agg(F.count(F.lit(1)).alias("total"))
-        keyed = rows.join(totals, "tree").withColumn("block", F.floor(F.col("at") / BLOCK_LEAVES))
-        blocks = stored(keyed.groupBy("tree", "block").applyInArrow(build, BLOCKS), "manifest_blocks")
+        keyed = in_blocks(rows.join(totals, "tree").withColumn("block", F.floor(F.col("at") / BLOCK_LEAVES)))
+        blocks = stored(keyed.applyInArrow(build, BLOCKS), "manifest_blocks")
         layers.append(blocks)
         if blocks.where("block > 0").isEmpty():
             return layers
@@ -142,8 +147,8 @@ def with_paths(rows: DataFrame, blocks: DataFrame, above: DataFrame) -> DataFram
         starts = pa.array(np.arange(len(leaves) + 1) * len(sides), pa.int32())
         return leaves.select(names).append_column("path", pa.ListArray.from_arrays(starts, steps))
 
-    keyed = rows.withColumn("block", F.floor(F.col("at") / BLOCK_LEAVES)).groupBy("tree", "block")
-    ready = blocks.join(above, ["tree", "block"]).select("tree", "block", "nodes", "path").groupBy("tree", "block")
+    keyed = in_blocks(rows.withColumn("block", F.floor(F.col("at") / BLOCK_LEAVES)))
+    ready = in_blocks(blocks.join(above, ["tree", "block"]).select("tree", "block", "nodes", "path"))
     return keyed.cogroup(ready).applyInArrow(walk, T.StructType([*rows.schema, above.schema["path"]]))
 
 
