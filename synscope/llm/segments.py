@@ -5,7 +5,7 @@ from __future__ import annotations
 from array import array
 from base64 import b64decode
 from collections import defaultdict
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synscope.llm.frames import pack, unpack
-from synscope.llm.tokens import CACHED_WORDS, SPLIT_PATTERN, TokenCoder
+from synscope.llm.tokens import SPLIT_PATTERN, TokenCoder
 
 SPLIT = regex.compile(SPLIT_PATTERN)
 NO_PAIR = 2**62
 # So many pieces merge together.
-GROUP = 8192
+GROUP = 4096
+# Texts are worked on in batches of so many; a coder keeps about so many words and pieces.
+BATCH = 256
+KEPT = 150_000
 
 
 class PairRanks:
@@ -85,10 +88,15 @@ class PairTable:
     """Which token two neighbouring tokens merge to, for many pairs at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        halves = ((ranks.get(token[:cut]), ranks.get(token[cut:]), rank) for token, rank in ranks.items() for cut in range(1, len(token)))
-        pairs = np.array(sorted((a << 32 | b, rank) for a, b, rank in halves if a is not None and b is not None), np.int64).reshape(-1, 2)
-        # A last row that equals no pair, for keys beyond all others.
-        self.keys, self.merged = np.vstack([pairs, [[NO_PAIR, 0]]]).T.copy()
+        # The last entry equals no pair, for keys beyond all others.
+        keys, merged = array("q", [NO_PAIR]), array("q", [0])
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None:
+                    keys.append(left << 32 | right)
+                    merged.append(rank)
+        order = np.argsort(keys)
+        self.keys, self.merged = np.array(keys)[order], np.array(merged)[order]
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The merged tokens' ranks, and whether there is such a token; -1 is no token."""
@@ -149,13 +157,16 @@ class TreeCoder(TokenCoder):
         self.ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
-        self.pairs = PairTable(self.ranks)
         self.pieces: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairTable:
+        return PairTable(self.ranks)
+
     def learn(self, texts: list[str]) -> None:
         """Encode all new words of ``texts`` together, which is much quicker than one by one."""
         for cache in (self, self.pieces):
-            if len(cache) > CACHED_WORDS:
+            if len(cache) > KEPT:
                 cache.clear()
         words = {word for text in texts for word in text.split(" ")} - self.keys()
         # Next to other white space, the space before a word may belong to another token.
@@ -195,7 +206,8 @@ def _with(docs: DataFrame, ranks_path: str, source: str, target: str, work) -> D
     @F.arrow_udf("binary")
     def convert(values: pa.Array) -> pa.Array:
         coder = tree_coder(lines.value)
-        return pa.array(work(coder, values.to_pylist()), pa.binary())
+        parts = [pa.array(work(coder, values.slice(at, BATCH).to_pylist()), pa.binary()) for at in range(0, len(values), BATCH)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     # Not repeated by the optimizer where several columns use the result.
     found = pack(docs, found=convert.asNondeterministic()(source))
