@@ -116,26 +116,43 @@ def stream_port_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- source rates
 
-RATES_SCHEMA = "src_ip string, window_start timestamp, flows bigint, bytes bigint"
+def source_rates_stream(flows: DataFrame, marks: DataFrame, window: str = "1 minute", lateness: str = LATENESS) -> DataFrame:
+    """Flows and bytes per source in tumbling event-time windows, for an append sink.
 
-
-def source_rates_stream(flows: DataFrame, window: str = "1 minute", lateness: str = LATENESS) -> DataFrame:
-    """Flows and bytes per source in tumbling event-time windows."""
-    keyed = flows.where(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
-    timed = msg.with_event_time(keyed, lateness)
+    A window comes out once, when the watermark has passed its end. ``marks``
+    (:func:`synscope.streaming.messages.end_marks`) moves it past the last
+    window when a replay has ended.
+    """
+    events = flows.where(F.col("src_ip").isNotNull()).select("src_ip", "byte_count", msg.event_time().alias("event_time"))
+    timed = events.unionByName(marks, allowMissingColumns=True).where("event_time IS NOT NULL").withWatermark("event_time", lateness)
     agg = timed.groupBy("src_ip", F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("flows"),
         F.coalesce(F.sum("byte_count"), F.lit(0)).cast("long").alias("bytes"),
     )
+    # The mark's own window never becomes final, so there is nothing to filter out.
     return agg.select("src_ip", F.col("w.start").alias("window_start"), "flows", "bytes")
 
 
+def publish_source_rates(spark: SparkSession, messages: DataFrame, run: str, ended: bool) -> DataFrame:
+    """Work off the messages that are there and return all windows published so far.
+
+    Each window is appended to ``<run>/rates`` once, when it is final; progress
+    is kept in ``<run>/checkpoint``, so a later call goes on where this one
+    stopped. With ``ended`` no more messages follow, and the windows that are
+    still open are published too. Messages that come after that are too late.
+    """
+    flows = msg.valid_flows(msg.parse_flow_messages(messages))
+    rates = source_rates_stream(flows, msg.end_marks(spark, f"{run}/marks"))
+    for last in [False, True][: 1 + ended]:
+        if last:
+            msg.mark_end(spark, f"{run}/marks")
+        msg.start_file_sink(rates, f"{run}/rates", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(rates.schema).parquet(f"{run}/rates")
+
+
 def stream_source_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_source_rates")
-    flows = msg.valid_flows(msg.parse_flow_messages(_messages(spark, data_dir)))
-    q = msg.start_upsert_sink(source_rates_stream(flows), f"{run}/rates", f"{run}/checkpoint", available_now=True)
-    q.awaitTermination()
-    return msg.latest_rows(_batches(spark, f"{run}/rates", RATES_SCHEMA), ["src_ip", "window_start"])
+    """Flows and bytes per source and minute over the whole replayed stream."""
+    return publish_source_rates(spark, _messages(spark, data_dir), new_run_dir(spark, "stream_source_rates"), ended=True)
 
 
 # ---------------------------------------------------------------- scoring

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,15 +104,40 @@ def valid_flows(parsed: DataFrame) -> DataFrame:
     return parsed.where("_valid").select("partition", "offset", "msg_time", *FLOW_COLUMNS)
 
 
+def event_time() -> Column:
+    """The flow's own second as a timestamp, null where no such instant exists."""
+    # Microseconds in 64 bits bound the instants that exist.
+    return F.timestamp_seconds(F.when(F.col("timestamp").between(-(10**12), 10**12), F.col("timestamp")))
+
+
 def with_event_time(flows: DataFrame, lateness: str = "24 hours") -> DataFrame:
     """Add ``event_time`` (the flow's own second) and a watermark ``lateness`` behind it.
 
     State for keys older than the watermark is dropped, which bounds the
     memory of every aggregation over the stream.
     """
-    # Microseconds in 64 bits bound the instants that exist.
-    known = F.when(F.col("timestamp").between(-(10**12), 10**12), F.col("timestamp"))
-    return flows.withColumn("event_time", F.timestamp_seconds(known)).withWatermark("event_time", lateness)
+    return flows.withColumn("event_time", event_time()).withWatermark("event_time", lateness)
+
+
+# --------------------------------------------------------- end of a replay
+
+# Later than any event time that a flow can have, by more than any lateness.
+END_OF_TIME = 2 * 10**12
+
+
+def end_marks(spark: SparkSession, path: str) -> DataFrame:
+    """A stream that is silent until :func:`mark_end` is called for ``path``.
+
+    Joined to the events by ``unionByName`` before their watermark is set, its
+    one row moves the watermark past every window.
+    """
+    spark.createDataFrame([], "event_time timestamp").write.mode("append").parquet(path)
+    return spark.readStream.schema("event_time timestamp").parquet(path)
+
+
+def mark_end(spark: SparkSession, path: str) -> None:
+    """Declare that the replay has ended, so that all its open windows become final."""
+    spark.range(1).select(F.timestamp_seconds(F.lit(END_OF_TIME)).alias("event_time")).write.mode("append").parquet(path)
 
 
 # ------------------------------------------------------------------- sinks

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import timezone
 
 from pyspark.sql import functions as F
 
@@ -117,6 +119,34 @@ def test_source_rates_equal_batch(spark):
     assert _table(streamed) == _table(batch.select(*streamed.columns))
 
 
+def _send(spark, inbox, first_offset, flows):
+    """Made-up messages of flows (source, second, bytes), added to the folder that is replayed."""
+    rows = [
+        (None, bytearray(json.dumps({"src_ip": ip, "timestamp": at, "byte_count": size}).encode()), "flows", 0, first_offset + i, None, 0)
+        for i, (ip, at, size) in enumerate(flows)
+    ]
+    spark.createDataFrame(rows, msg.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_windows_are_published_once_and_only_when_final(spark, scratch):
+    inbox, run, day = os.path.join(scratch, "inbox"), os.path.join(scratch, "run"), 24 * 3600
+    published = lambda ended: sorted(
+        (r.src_ip, int(r.window_start.replace(tzinfo=timezone.utc).timestamp()), r.flows, r.bytes)
+        for r in stream_jobs.publish_source_rates(spark, msg.replay_messages(spark, inbox), run, ended).collect()
+    )
+    _send(spark, inbox, 0, [("a", 600, 5), ("a", 659, None), ("a", 660, 1), (None, 600, 1), ("b", None, 1)])
+    assert published(False) == []
+    # A day after the end of the first window, it is final; the next one isn't.
+    _send(spark, inbox, 5, [("a", 601, 7), ("b", 660 + day, 2)])
+    assert published(False) == [("a", 600, 3, 12)]
+    # A restart without new messages repeats nothing.
+    assert published(False) == [("a", 600, 3, 12)]
+    _send(spark, inbox, 7, [("a", 661, 3)])
+    everything = [("a", 600, 3, 12), ("a", 660, 2, 4), ("b", 660 + day, 1, 2)]
+    assert published(True) == everything
+    assert published(True) == everything
+
+
 def test_scoring_equals_batch(spark):
     d = data_dir("sf0.01")
     streamed = stream_jobs.stream_ddos_scoring(spark, d)
