@@ -5,7 +5,7 @@ JSON object (single-quoted names and strings are accepted) whose flow fields
 hold null or a value of the declared kind: numbers for ``bigint`` fields and
 strings for ``string`` fields.  Missing fields read as null and unknown fields
 are ignored.  Empty or white-space-only lines are skipped.  Anything else -- a
-quoted number, a ``3L`` suffix, an unquoted word, truncated text -- is
+quoted number, a ``3L`` suffix, an unquoted word, a repeated field, truncated text -- is
 *malformed*: it yields no record and is reported with its file and line
 number instead, so one bad line never stops a run.
 
@@ -15,6 +15,8 @@ checked for their kinds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,26 +30,63 @@ JSON_OPTIONS = {
 }
 
 
+def read_object(line: Column, take: Callable[[Column, Column], Column]) -> Column:
+    """``take(parsed, sound)`` for a text column, parsed once to a variant value.
+
+    ``$[0]`` of ``parsed`` is the object of the line; ``sound`` tells whether the
+    line is one JSON object and nothing else. An object that repeats a name,
+    at any depth, is not sound.
+    """
+    # Read as an array that ends with the line's length, the line can't close the array early.
+    length = F.char_length(line)
+    text = F.concat(F.lit("["), line, F.lit(","), length, F.lit("]"))
+    parsed = F.from_json(text, "variant", {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
+
+    def read(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "bigint") == length) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        is_object = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+        return take(v, F.coalesce(alone & is_object, F.lit(False)))
+
+    # Inside a lambda, the parsed value is computed once for all its uses.
+    return F.element_at(F.transform(F.array(parsed), read), 1)
+
+
+def is_blank(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\n")) == ""
+
+
+def is_number(kind: Column) -> Column:
+    """Whether a kind that ``schema_of_variant`` names is a number, in any notation."""
+    return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+
+
 def flow_of_line(line: Column) -> Column:
     """A struct of the 18 typed flow fields and ``valid``, from one parse of a text column.
 
-    The line is read as the only element of a JSON array, so text after the
-    object makes it malformed. ``valid`` is null for null and blank lines.
+    Whole numbers count in any notation, such as ``12.0`` and ``1e3``. ``valid``
+    is null for null and blank lines.
     """
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "variant", {"allowSingleQuotes": "true"})
-
-    def fields(v: Column) -> Column:
-        part = lambda path: F.try_variant_get(v, path, "variant")
-        values, sound = [], part("$[1]").isNull() & F.schema_of_variant(part("$[0]")).startswith("OBJECT")
-        for name, kind in FLOW_FIELDS:
-            path, wanted = f"$[0].{name}", "STRING" if isinstance(kind, T.StringType) else "BIGINT"
-            values.append(F.try_variant_get(v, path, kind.simpleString()).alias(name))
-            sound = sound & F.coalesce(F.schema_of_variant(part(path)).isin(wanted, "VOID"), F.lit(True))
-        return F.struct(*values, F.coalesce(sound, F.lit(False)).alias("valid"))
-
-    # Inside a lambda, the parsed value is computed once for all fields.
-    flow = F.element_at(F.transform(F.array(parsed), fields), 1)
-    return F.when(F.trim(line, F.lit(" \t\r\n")) != "", flow)
+
+    def fields(v: Column, sound: Column) -> Column:
+        values = []
+        for name, type_ in FLOW_FIELDS:
+            path = f"$[0].{name}"
+            value, kind = F.try_variant_get(v, path, type_.simpleString()), F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+            if isinstance(type_, T.StringType):
+                fits = kind.isin("STRING", "VOID")
+            else:
+                same = value.cast("double") == F.try_variant_get(v, path, "double")
+                fits = kind.isin("BIGINT", "VOID") | (is_number(kind) & F.coalesce(same, F.lit(False)))
+            values.append(value.alias(name))
+            sound = sound & F.coalesce(fits, F.lit(True))
+        return F.struct(*values, sound.alias("valid"))
+
+    return F.when(~is_blank(line), read_object(line, fields))
+
+
+def object_fields(line: Column) -> Column:
+    """All top-level fields of a line as a map from name to variant; null where the line is no object."""
+    return read_object(line, lambda v, sound: F.when(sound, F.try_variant_get(v, "$[0]", "map<string, variant>")))
 
 
 def classify_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -50,6 +51,7 @@ def test_one_object_and_nothing_else(spark):
         '{"timestamp":1,"ext":{"src_ip":17}}', """{"timestamp":1,"note":"'time': 5"}""", '{"timestamp":1}\r', '{"timestamp":1}\t', "{}",
     ]
     malformed = [
+        '{"src_ip":"a"}]', '{"src_ip":"a","x":NaN}', '{"src_ip":"a"}],[1', '{"timestamp":1,"timestamp":1}', '{"timestamp":true}', '{"timestamp":1e30}',
         '{"timestamp":1}}', '{"timestamp":1} {"timestamp":2}', '{"timestamp":1},{"timestamp":2}', '{"timestamp":1} junk }', '{"time":NaN}',
         '{"timestamp":1.5}', "[1]", "null",
     ]
@@ -60,6 +62,11 @@ def test_one_object_and_nothing_else(spark):
     assert plan.count("from_json") == 1
 
 
+def test_whole_numbers_in_any_notation(spark):
+    lines = _lines(spark, ['{"timestamp":12.0,"used":1e3,"dst_port":1.5e1,"src_port":-0}'])
+    assert [tuple(r) for r in jl.flow_records_from_lines(lines).select("timestamp", "used", "dst_port", "src_port").collect()] == [(12, 1000, 15, 0)]
+
+
 def test_every_nonblank_line_once(spark):
     lines = spark.read.parquet(os.path.join(data_dir("odd"), "flow_lines.parquet"))
     total = lines.count()
@@ -96,7 +103,7 @@ def test_ingest_is_idempotent(spark, scratch):
     second = sorted(map(str, json_jobs.ingest_partitioned(spark, lines, scratch).collect()))
     assert first == second
     assert len(first) == jl.flow_records_from_lines(lines).count()
-    assert any(d.startswith("event_date=") for d in os.listdir(os.path.join(scratch, "status=valid")))
+    assert glob.glob(os.path.join(scratch, "rows", "delivery=2", "status=valid", "event_date=2026-*"))
 
 
 def test_ingest_keeps_other_files_of_the_day(spark, scratch):
@@ -114,6 +121,18 @@ def test_ingest_keeps_other_files_of_the_day(spark, scratch):
     assert sorted((r.file_name, r.line_no, r.corrupt_record) for r in bad.collect()) == [(f, 1, "broken") for f in ("dir/a.json", "dir/b.json")]
 
 
+def test_a_changed_file_replaces_all_its_rows(spark, scratch):
+    # Made-up deliveries: one line moves to another day, a broken one is mended, one disappears.
+    text = lambda second: json.dumps(GOOD | {"timestamp": second})
+    land = lambda texts, files=None: json_jobs.land_lines(spark, _lines(spark, texts), scratch, files)
+    land([text(1772409626), "broken", text(5), "gone"])
+    valid, bad = land([text(1772409626 + 86400), text(7), text(5)])
+    assert sorted((r.line_no, r.timestamp) for r in valid.collect()) == [(1, 1772409626 + 86400), (2, 7), (3, 5)]
+    assert bad.count() == 0
+    valid, bad = land([], spark.createDataFrame([("f.json",)], "file_name string"))
+    assert valid.count() == bad.count() == 0
+
+
 def test_ingest_of_blank_lines_alone(spark, scratch):
     got = json_jobs.ingest_partitioned(spark, _lines(spark, ["", " "]), os.path.join(scratch, "table"))
     assert got.count() == 0 and dict(got.dtypes)["event_date"] == "date"
