@@ -19,6 +19,7 @@ from synscope.operators import labels as lab
 from synscope.schemas import FEATURE_COLUMNS, SCORED_COLUMNS
 from synscope.session import new_run_dir
 from synscope.sources import samples as smp
+from synscope.sources.json_lines import read_line_files
 from synscope.sources.tables import read_table
 
 
@@ -242,6 +243,48 @@ def svm_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_detection_job(spark, _sample_lines(spark, data_dir), "SVM", run)
 
 
+# -------------------------------------------------------- model selection
+
+ALGORITHM_TITLES = {clf.NAIVE_BAYES: "NaiveBayes", clf.LOGISTIC: "LogisticRegression", clf.SVM: "SVM"}
+SELECTION = "algorithm string, test_rows long, test_correct long, holdout_rows long, holdout_correct long, selected boolean"
+
+
+def select_model(spark: SparkSession, sample_lines: DataFrame, run: str, algorithms: list[str] | None = None) -> DataFrame:
+    """Train the named algorithms (all by default), select the best on the test part and confirm it on the holdout part.
+
+    Only samples labelled 0 or 1 take part. Writes ``invalid_lines/``,
+    ``rejected/`` (how many samples have which other label) and ``model/`` (the
+    selected one) under ``run``. Ties go to naive Bayes, then to logistic
+    regression. The holdout part is counted for every algorithm, but neither
+    training nor selection sees it.
+    """
+    named = {clf.algorithm_for(name) for name in algorithms or ALGORITHM_TITLES.values()}
+    _write_invalid(spark, sample_lines, run)
+    stored = prepared_samples(spark, sample_lines, run)
+    clf.rejected_labels(stored).groupBy("label").count().write.mode("overwrite").parquet(f"{run}/rejected")
+    stored = clf.binary_only(stored)
+    models, counts = {}, {}
+    for algorithm in (a for a in ALGORITHM_TITLES if a in named):
+        models[algorithm] = clf.train(_part(stored, "train"), algorithm)
+        scored = clf.score(models[algorithm], stored.where(F.col("split").isin("test", "holdout")))
+        by_part = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+        found = {r["split"]: (r["rows"], r["correct"]) for r in by_part.collect()}
+        counts[algorithm] = found.get("test", (0, 0)) + found.get("holdout", (0, 0))
+    selected = max(counts, key=lambda algorithm: counts[algorithm][1])  # the first of equals
+    models[selected].save(f"{run}/model")
+    return spark.createDataFrame([(ALGORITHM_TITLES[a], *n, a == selected) for a, n in counts.items()], SELECTION)
+
+
+def select_model_from_files(spark: SparkSession, paths: list[str], run: str, algorithms: str = "") -> DataFrame:
+    """:func:`select_model` for sample files on disk; ``algorithms`` are separated by commas."""
+    return select_model(spark, read_line_files(spark, paths), run, [a for a in algorithms.split(",") if a])
+
+
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all algorithms on the test part and confirm the choice on the holdout part."""
+    return select_model(spark, _sample_lines(spark, data_dir), new_run_dir(spark, "model_selection_job"))
+
+
 # ------------------------------------------------- features from raw flows
 
 def host_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from synscope.operators import classify as clf
 from synscope.operators import flows as flow_ops
+from synscope.operators.merge import committed_snapshots, snapshot_path
 from synscope.plans.detection_jobs import samples
 from synscope.schemas import FEATURE_COLUMNS, FLOW_COLUMNS
 from synscope.session import new_run_dir
+from synscope.sources.json_lines import flow_of_line
 from synscope.sources.tables import table_path
 from synscope.streaming import messages as msg
 
@@ -223,3 +226,64 @@ def stream_syn_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     latest = msg.latest_rows(_batches(spark, f"{run}/syn", SYN_RATES_SCHEMA), ["dst_ip", "timestamp"])
     return latest.select("dst_ip", "timestamp", "syn_flows", F.col("sources").cast("long").alias("sources"), "packets")
+
+
+# ------------------------------------------------------- topic delivery
+
+DELIVERY_SCHEMA = "topic string, partition int, messages bigint, first_offset bigint, last_offset bigint, null_keys bigint, null_values bigint, invalid bigint, newest_flow bigint, batch bigint"
+
+
+def partition_counts(messages: DataFrame) -> DataFrame:
+    """Running counts per topic and partition; as state, one row for each partition."""
+    parsed = messages.select("*", F.explode(F.array(flow_of_line(F.col("value").cast("string")))).alias("_flow"))
+    valid = F.coalesce("_flow.valid", F.lit(False))
+    return parsed.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(F.col("value").isNotNull() & ~valid).alias("invalid"),
+        F.max(F.when(valid, F.col("_flow.timestamp"))).alias("newest_flow"),
+    )
+
+
+def start_delivery_check(messages: DataFrame, run: str, available_now: bool = False, interval: str = msg.DEFAULT_INTERVAL) -> StreamingQuery:
+    """Keep the counts per partition up to date, by default in batches of ten seconds.
+
+    Every batch writes the whole report, one row per partition, to one of two
+    folders by turns. While one is being replaced, the other stays complete.
+    """
+
+    def handle(report: DataFrame, batch_id: int) -> None:
+        folder = snapshot_path(f"{run}/report", batch_id % 2)
+        report.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
+
+    return msg.start_batch_sink(partition_counts(messages), handle, f"{run}/checkpoint", "complete", available_now, interval)
+
+
+def delivery_report(spark: SparkSession, run: str) -> DataFrame:
+    """The newest complete report, with the offsets between the first and the last that no message has."""
+    folders = [snapshot_path(f"{run}/report", n) for n in committed_snapshots(spark, f"{run}/report")]
+    reports = [spark.read.schema(DELIVERY_SCHEMA).parquet(folder) for folder in folders]
+    newest = max(reports, key=lambda report: report.agg(F.max("batch")).first()[0] or 0, default=spark.createDataFrame([], DELIVERY_SCHEMA))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
+    return newest.select("topic", "partition", "messages", "first_offset", "last_offset", missing.alias("missing"), "null_keys", "null_values", "invalid", "newest_flow")
+
+
+def check_topic_delivery(spark: SparkSession, brokers: str, topics: str, run: str, starting_offsets: str = "latest") -> DataFrame:
+    """Watch live topics until the query is stopped; the report can be read at any time.
+
+    ``brokers`` and ``topics`` are separated by commas. A first start reads from
+    the latest offset unless told otherwise; a restart with the same ``run``
+    goes on where the last one stopped.
+    """
+    start_delivery_check(msg.kafka_messages(spark, brokers, topics, starting_offsets), run).awaitTermination()
+    return delivery_report(spark, run)
+
+
+def topic_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skipped offsets, empty and unreadable messages per partition of the replayed topic."""
+    run = new_run_dir(spark, "topic_delivery_job")
+    start_delivery_check(_messages(spark, data_dir), run, available_now=True).awaitTermination()
+    return delivery_report(spark, run)

@@ -64,13 +64,14 @@ def _dense_parts(t: Column) -> tuple[Column, Column, Column]:
     Each value is matched by itself, so a line may have any number of them.
     """
     paren = t.startswith("(") & t.endswith(")")
+    inside = lambda x: F.substring(x, F.lit(2), F.length(x) - 2)
     # Bracketed form "(label,[f1,f2,...])", or plain form "label,f1 f2 ...".
-    inner = F.when(paren, F.trim(F.btrim(t, F.lit("()")))).otherwise(t)
+    inner = F.when(paren, F.trim(inside(t))).otherwise(t)
     label = F.substring_index(inner, ",", 1)
     label = F.when(paren, F.trim(label)).otherwise(label)
     rest = F.trim(F.substring(inner, F.instr(inner, ",") + 1, F.length(inner)))
     listed = paren & rest.startswith("[") & rest.endswith("]")
-    tokens = F.when(paren, F.split(F.btrim(rest, F.lit("[]")), " *, *", -1)).otherwise(F.split(rest, " +", -1))
+    tokens = F.when(paren, F.split(inside(rest), " *, *", -1)).otherwise(F.split(rest, " +", -1))
     tokens = F.transform(tokens, lambda v: F.trim(v))
     number = lambda v: v.rlike(f"^{NUMBER}$")
     valid = (F.instr(t, ",") > 0) & (listed | ~paren) & number(label) & F.forall(tokens, number)

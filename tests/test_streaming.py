@@ -147,6 +147,41 @@ def test_windows_are_published_once_and_only_when_final(spark, scratch):
     assert published(True) == everything
 
 
+def test_delivery_over_a_restart(spark, scratch):
+    # Made-up messages: offsets 12 and 13 are skipped, 15 is a tombstone and 16 holds no flow.
+    flow = lambda at: bytearray(json.dumps({"timestamp": at}).encode())
+    rows = [(b"k", flow(5), 10), (None, flow(9), 11), (b"k", flow(7), 14), (b"k", None, 15), (None, bytearray(b"broken"), 16)]
+    inbox, run = os.path.join(scratch, "inbox"), os.path.join(scratch, "run")
+
+    def deliver(part, partition=0):
+        sent = [(k and bytearray(k), v, "flows", partition, o, None, 0) for k, v, o in part]
+        spark.createDataFrame(sent, msg.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+
+    def report():
+        query = stream_jobs.start_delivery_check(msg.replay_messages(spark, inbox), run, interval="1 second")
+        query.processAllAvailable()
+        query.stop()
+        return sorted(tuple(r) for r in stream_jobs.delivery_report(spark, run).collect())
+
+    deliver(rows[2:4])
+    assert report() == [("flows", 0, 2, 14, 15, 0, 0, 1, 0, 7)]
+    deliver(rows[:2])
+    deliver(rows[4:])
+    deliver([(b"k", bytearray(b" "), 3)], partition=1)
+    everything = [("flows", 0, 5, 10, 16, 2, 2, 1, 1, 9), ("flows", 1, 1, 3, 3, 0, 0, 0, 1, None)]
+    assert report() == everything
+    assert report() == everything
+
+
+def test_delivery_equals_batch(spark):
+    streamed = stream_jobs.topic_delivery_job(spark, data_dir("sf0.01"))
+    parsed = msg.parse_flow_messages(_batch_messages(spark))
+    assert streamed.agg(F.sum("messages"), F.sum("null_values") + F.sum("invalid"), F.max("newest_flow")).first()[:] == (
+        parsed.agg(F.count("*"), F.count_if(~F.col("_valid")), F.max("timestamp")).first()[:]
+    )
+    assert streamed.where("messages + missing <> last_offset - first_offset + 1").count() == 0
+
+
 def test_scoring_equals_batch(spark):
     d = data_dir("sf0.01")
     streamed = stream_jobs.stream_ddos_scoring(spark, d)
