@@ -9,7 +9,7 @@ from landing whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synscope.session import checkpoint_root
@@ -119,18 +119,34 @@ def triplets(vertices: DataFrame, edges: DataFrame, attrs: list[str] | None = No
     return out.select(*edges.columns, *src.columns[1:], *dst.columns[1:])
 
 
+def aggregate_messages(
+    vertices: DataFrame,
+    edges: DataFrame,
+    attrs: list[str],
+    merge: list[Column],
+    to_dst: Column | None = None,
+    to_src: Column | None = None,
+) -> DataFrame:
+    """Let every edge send a message to either end, and merge what each vertex receives.
+
+    The messages are expressions over the edge's columns and both ends'
+    ``attrs`` (``src_*`` and ``dst_*``); a null message isn't sent. ``merge``
+    are aggregates over the column ``message``. Parallel edges each send.
+    Vertices that receive nothing have no row.
+    """
+    ends = [F.struct(F.col(end).alias("id"), message.alias("message")) for end, message in (("dst", to_dst), ("src", to_src)) if message is not None]
+    sent = triplets(vertices, edges, attrs).select(F.inline(F.array(*ends))).where("message IS NOT NULL")
+    return sent.groupBy("id").agg(*merge)
+
+
 def aggregate_neighbours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per callee: links from strictly older callers and the sum of their ages.
 
     Parallel edges each count and the call count is ignored; callees with
     no such link have no row.
     """
-    t = triplets(vertices, edges, ["age"])
-    older = t.where(F.col("src_age").isNotNull() & F.col("dst_age").isNotNull() & (F.col("src_age") > F.col("dst_age")))
-    return older.groupBy(F.col("dst").alias("id")).agg(
-        F.count(F.lit(1)).alias("callers"),
-        F.sum("src_age").cast("long").alias("total_age"),
-    )
+    merge = [F.count("message").alias("callers"), F.sum("message").cast("long").alias("total_age")]
+    return aggregate_messages(vertices, edges, ["age"], merge, to_dst=F.when(F.col("src_age") > F.col("dst_age"), F.col("src_age")))
 
 
 def neighbour_average(neighbours: DataFrame) -> DataFrame:
@@ -144,6 +160,47 @@ class RoundLimitReached(RuntimeError):
     """PageRank did not settle within the allowed number of rounds."""
 
 
+# A vertex with more out-edges than this has them in several places.
+SLOT_EDGES = 100_000
+
+
+def lay_out_edges(edges: DataFrame, slot_edges: int = SLOT_EDGES) -> tuple[DataFrame, DataFrame | None]:
+    """Deal the edges out by source once, for joins that leave them where they are.
+
+    Returns ``(src, slot, dst, share)``, where ``share`` is one over the source's
+    out-degree, and ``(src, slots)`` of the sources whose edges take several
+    slots, or None where there are none.
+    """
+    checkpoint_root(edges.sparkSession)
+    slots = F.ceil(F.count(F.lit(1)) / slot_edges).alias("slots")
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"), slots)
+    weighted = edges.select("src", "dst").join(degrees, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("slots")).alias("slot"), "dst", (F.lit(1.0) / F.col("_deg")).alias("share")
+    )
+    wide = degrees.where("slots > 1").select("src", "slots").checkpoint(eager=True)
+    wide = None if wide.isEmpty() else wide
+    key = ["src", "slot"] if wide else ["src"]
+    conf = edges.sparkSession.conf
+    places, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    # A checkpoint keeps partitioning and order, so no later join moves or sorts the edges.
+    # Only a plan that can't change while it runs tells them beforehand.
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return weighted.repartition(places, *key).sortWithinPartitions(*key).checkpoint(eager=True), wide
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def send_deltas(active: DataFrame, laid_out: DataFrame, wide: DataFrame | None) -> DataFrame:
+    """``(id, delta)``: what each vertex receives when every ``active`` one shares its delta among its out-edges."""
+    sent = active.select(F.col("id").alias("src"), "delta")
+    if wide:
+        slots = F.coalesce("slots", F.lit(1)).cast("long")
+        sent = sent.join(wide, "src", "left").select("src", "delta", F.explode(F.sequence(F.lit(0).cast("long"), slots - 1)).alias("slot"))
+    received = laid_out.join(sent, ["src", "slot"] if wide else "src")
+    return received.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("delta") * F.col("share")).alias("delta"))
+
+
 def pagerank(
     spark: SparkSession,
     vertex_ids: DataFrame,
@@ -162,30 +219,20 @@ def pagerank(
     sink stays there.  Reaching ``max_rounds`` raises
     :class:`RoundLimitReached`.
 
-    Only the vertices still changing take part in a round, so late rounds
-    touch a shrinking frontier.  The weighted edge table and each round's
-    deltas are checkpointed to the shared checkpoint folder: the plan does
-    not grow with the rounds and a lost executor costs one round, not the
-    whole history.
+    The edges are dealt out once; in each round only the deltas of vertices
+    still changing move. The edges and each round's deltas are checkpointed
+    to the shared checkpoint folder: the plan does not grow with the rounds
+    and a lost executor costs one round, not the whole history.
     """
-    checkpoint_root(spark)
-    e = edges.select("src", "dst")
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share"))
-    weighted = weighted.checkpoint(eager=True)
-
+    laid_out, wide = lay_out_edges(edges)
     delta = vertex_ids.select("id", F.lit(reset).alias("delta")).checkpoint(eager=True)
     history = [delta]
     for _ in range(max_rounds):
-        active = delta.where(F.col("delta") > tol)
-        msgs = active.join(weighted, active["id"] == weighted["src"]).groupBy(F.col("dst").alias("id")).agg(
-            (F.sum(F.col("delta") * F.col("share")) * (1.0 - reset)).alias("delta")
-        )
-        msgs = msgs.checkpoint(eager=True)
-        if msgs.isEmpty():
+        received = send_deltas(delta.where(F.col("delta") > tol), laid_out, wide)
+        delta = received.withColumn("delta", F.col("delta") * (1.0 - reset)).checkpoint(eager=True)
+        if delta.isEmpty():
             break
-        history.append(msgs)
-        delta = msgs
+        history.append(delta)
     else:
         raise RoundLimitReached(f"PageRank still changing after {max_rounds} rounds")
 

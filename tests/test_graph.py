@@ -75,6 +75,43 @@ def test_chain_pagerank(spark):
     assert {r.id: round(r.rank, 6) for r in chain.collect()} == {1: 0.55325, 2: 1.023513, 3: 1.423237}
 
 
+def test_messages_to_either_end(spark):
+    vertices = spark.createDataFrame([(i, age) for i, _, age in PEOPLE], "id long, age int")
+    edges = spark.createDataFrame(CALLS, "src long, dst long, calls int")
+    merge = [F.max("message").alias("most"), F.count("message").alias("n")]
+    # Each end of a call longer than two hears of the other one's age.
+    long = F.col("calls") > 2
+    got = g.aggregate_messages(vertices, edges, ["age"], merge, F.when(long, F.col("src_age")), F.when(long, F.col("dst_age")))
+    ages, heard = {i: age for i, _, age in PEOPLE}, defaultdict(list)
+    for src, dst, calls in CALLS:
+        if calls > 2:
+            heard[dst].append(ages[src])
+            heard[src].append(ages[dst])
+    assert {r.id: (r.most, r.n) for r in got.collect()} == {i: (max(x), len(x)) for i, x in heard.items()}
+
+
+@pytest.mark.parametrize("slot_edges", [1000, 20])  # at 20, every source has several slots
+def test_edges_stay_in_place(spark, slot_edges):
+    edges = spark.range(5000).selectExpr("id % 40 AS src", "id % 900 AS dst")
+    active = spark.range(40).selectExpr("id", "id + 1.0D AS delta")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send around
+    try:
+        laid_out, wide = g.lay_out_edges(edges, slot_edges)
+        received = g.send_deltas(active, laid_out, wide)
+        plan = received._jdf.queryExecution().executedPlan().toString()
+        found = {r.id: r.delta for r in received.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert (wide is None) == (slot_edges == 1000)
+    edge_side = plan.split("SortMergeJoin")[1].split("Scan ExistingRDD")[0]
+    assert "Exchange" not in edge_side and "Sort " not in edge_side
+    expected = defaultdict(float)
+    for i in range(5000):
+        expected[i % 900] += (i % 40 + 1) / 125
+    assert found == pytest.approx(expected)
+
+
 def test_pagerank_round_cap(spark):
     v = spark.createDataFrame([(1,), (2,)], "id long")
     e = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
