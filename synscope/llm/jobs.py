@@ -17,7 +17,7 @@ from synscope.llm.packing import pack_documents
 from synscope.llm.quality import judge_quality
 from synscope.llm.repeats import drop_repeated_passages
 from synscope.llm.search import search_documents
-from synscope.llm.segments import decode_ids, encode_texts
+from synscope.llm.segments import encode_texts
 from synscope.llm.simhash import near_duplicates
 from synscope.llm.toxicity import score_toxicity, train_toxicity
 from synscope.sources.tables import read_table
@@ -112,7 +112,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and a digest of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    coded = decode_ids(encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks), ranks)
+    coded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks, decode=True)
     n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
     return coded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

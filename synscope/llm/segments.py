@@ -5,6 +5,7 @@ from __future__ import annotations
 from array import array
 from base64 import b64decode
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ NO_PAIR = 2**62
 GROUP = 4096
 # Texts are worked on in batches of so many; a coder keeps about so many words and pieces.
 BATCH = 256
-KEPT = 150_000
+KEPT = 100_000
 
 
 class PairRanks:
@@ -198,36 +199,40 @@ def tree_coder(rank_lines: bytes) -> TreeCoder:
     return TreeCoder(rank_lines)
 
 
-def _with(docs: DataFrame, ranks_path: str, source: str, target: str, work) -> DataFrame:
-    """Add binary column ``target``, which ``work(coder, values)`` gives for values of ``source``."""
+def _with(docs: DataFrame, ranks_path: str, source: str, names: list[str], work: Callable[[TreeCoder, list], list[list[bytes]]]) -> DataFrame:
+    """Add binary columns ``names``, which ``work(coder, values)`` gives for values of ``source``."""
     with open(ranks_path, "rb") as file:
         lines = docs.sparkSession.sparkContext.broadcast(file.read())  # the vocabulary, fixed in size
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(", ".join(f"{name} binary" for name in names))
     def convert(values: pa.Array) -> pa.Array:
-        coder = tree_coder(lines.value)
-        parts = [pa.array(work(coder, values.slice(at, BATCH).to_pylist()), pa.binary()) for at in range(0, len(values), BATCH)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        coder, parts = tree_coder(lines.value), []
+        for at in range(0, len(values), BATCH):
+            columns = work(coder, values.slice(at, BATCH).to_pylist())
+            parts.append(pa.StructArray.from_arrays([pa.array(column, pa.binary()) for column in columns], names))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(name, pa.binary()) for name in names]))
 
     # Not repeated by the optimizer where several columns use the result.
     found = pack(docs, found=convert.asNondeterministic()(source))
-    return unpack(found, **{target: F.col("found")})
+    return unpack(found, **{name: F.col("found")[name] for name in names})
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
     """Add ``ids``: the tokens of ``text`` as little-endian unsigned 32-bit numbers.
 
     ``ranks_path`` names a file with a base64 token and its rank on each line,
     which must hold all 256 single bytes. Special tokens are ordinary text. A
-    null or empty text has no tokens. An earlier column ``ids`` is replaced.
+    null or empty text has no tokens. With ``decode``, the ids are decoded in the
+    same pass, to ``decoded``. Earlier columns of these names are replaced.
     """
 
-    def encode(coder: TreeCoder, texts: list[str | None]) -> list[bytes]:
+    def encode(coder: TreeCoder, texts: list[str | None]) -> list[list[bytes]]:
         texts = [text or "" for text in texts]
         coder.learn(texts)
-        return [*map(coder.encode, texts)]
+        ids = [*map(coder.encode, texts)]
+        return [ids, [*map(coder.decode, ids)]] if decode else [ids]
 
-    return _with(docs, ranks_path, "text", "ids", encode)
+    return _with(docs, ranks_path, "text", ["ids", "decoded"][: 1 + decode], encode)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -236,4 +241,4 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     An id that the file doesn't hold is an error. An earlier column ``decoded``
     is replaced.
     """
-    return _with(encoded, ranks_path, "ids", "decoded", lambda coder, many: [coder.decode(ids or b"") for ids in many])
+    return _with(encoded, ranks_path, "ids", ["decoded"], lambda coder, many: [[coder.decode(ids or b"") for ids in many]])
