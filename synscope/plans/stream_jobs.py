@@ -97,24 +97,29 @@ def stream_flow_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- fan-out
 
-FANOUT_SCHEMA = "src_ip string, dst_ip string, timestamp bigint, event_time timestamp, cnt int"
+FANOUT_SCHEMA = "src_ip string, dst_ip string, timestamp bigint, dst_port bigint"
 
 
 def fanout_stream(flows: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Distinct destination ports per (src_ip, dst_ip, second), updated per batch."""
-    timed = msg.with_event_time(flows, lateness)
-    return timed.groupBy("src_ip", "dst_ip", "timestamp", "event_time").agg(
-        F.size(F.collect_set("dst_port")).alias("cnt")
-    )
+    """Each destination port per (src_ip, dst_ip, second) once, when it first appears.
+
+    The state has a small row per port, so a scan of many ports stays spread
+    out; :func:`fanout_counts` counts what the sink holds.
+    """
+    timed = msg.with_event_time(flows, lateness).select("src_ip", "dst_ip", "timestamp", "dst_port", "event_time")
+    return timed.dropDuplicates(["src_ip", "dst_ip", "timestamp", "dst_port", "event_time"]).drop("event_time")
+
+
+def fanout_counts(ports: DataFrame) -> DataFrame:
+    return ports.groupBy("src_ip", "dst_ip", "timestamp").agg(F.count("dst_port").alias("cnt"))
 
 
 def stream_port_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_port_fanout")
     flows = msg.valid_flows(msg.parse_flow_messages(_messages(spark, data_dir)))
-    q = msg.start_upsert_sink(fanout_stream(flows), f"{run}/fanout", f"{run}/checkpoint", available_now=True)
-    q.awaitTermination()
-    latest = msg.latest_rows(_batches(spark, f"{run}/fanout", FANOUT_SCHEMA), ["src_ip", "dst_ip", "timestamp"])
-    return latest.select(F.col("cnt").cast("long").alias("cnt"), "src_ip", "dst_ip", "timestamp")
+    msg.start_file_sink(fanout_stream(flows), f"{run}/ports", f"{run}/checkpoint", available_now=True).awaitTermination()
+    _ensure_dir(spark, f"{run}/ports")
+    return fanout_counts(spark.read.schema(FANOUT_SCHEMA).parquet(f"{run}/ports")).select("cnt", "src_ip", "dst_ip", "timestamp")
 
 
 # ----------------------------------------------------------- source rates
@@ -202,19 +207,28 @@ def stream_ddos_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ SYN floods
 
-SYN_RATES_SCHEMA = "dst_ip string, timestamp bigint, event_time timestamp, syn_flows bigint, sources int, packets bigint"
+SYN_RATES_SCHEMA = "dst_ip string, src_ip string, timestamp bigint, event_time timestamp, syn_flows bigint, packets bigint"
 
 
 def syn_rates_stream(flows: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """SYN-only TCP flows, distinct sources and packets per target and second."""
+    """SYN-only TCP flows and packets per target, second and source, updated per batch.
+
+    A flood from a million forged addresses has a million small rows of state
+    rather than one row that holds them all.
+    """
     syn = flows.where(
         (F.col("protocol") == 6) & (F.col("tcp_flags") == 2) & F.col("dst_ip").isNotNull() & F.col("timestamp").isNotNull()
     )
     timed = msg.with_event_time(syn, lateness)
-    return timed.groupBy("dst_ip", "timestamp", "event_time").agg(
-        F.count(F.lit(1)).alias("syn_flows"),
-        F.size(F.collect_set("src_ip")).alias("sources"),
-        F.coalesce(F.sum("packet_count"), F.lit(0)).cast("long").alias("packets"),
+    return timed.groupBy("dst_ip", "src_ip", "timestamp", "event_time").agg(
+        F.count(F.lit(1)).alias("syn_flows"), F.coalesce(F.sum("packet_count"), F.lit(0)).cast("long").alias("packets")
+    )
+
+
+def syn_rates(by_source: DataFrame) -> DataFrame:
+    """Flows, distinct sources and packets per target and second."""
+    return by_source.groupBy("dst_ip", "timestamp").agg(
+        F.sum("syn_flows").alias("syn_flows"), F.count("src_ip").alias("sources"), F.sum("packets").alias("packets")
     )
 
 
@@ -224,8 +238,7 @@ def stream_syn_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = msg.valid_flows(msg.parse_flow_messages(_messages(spark, data_dir)))
     q = msg.start_upsert_sink(syn_rates_stream(flows), f"{run}/syn", f"{run}/checkpoint", available_now=True)
     q.awaitTermination()
-    latest = msg.latest_rows(_batches(spark, f"{run}/syn", SYN_RATES_SCHEMA), ["dst_ip", "timestamp"])
-    return latest.select("dst_ip", "timestamp", "syn_flows", F.col("sources").cast("long").alias("sources"), "packets")
+    return syn_rates(msg.latest_rows(_batches(spark, f"{run}/syn", SYN_RATES_SCHEMA), ["dst_ip", "src_ip", "timestamp"]))
 
 
 # ------------------------------------------------------- topic delivery

@@ -101,14 +101,28 @@ def test_fanout_counts_across_batches(spark, scratch):
     for k, s in enumerate(staged):
         _publish(s, inbox, f"p{k}")
     flows = msg.valid_flows(msg.parse_flow_messages(msg.replay_messages(spark, inbox, max_files_per_trigger=1)))
-    q = msg.start_upsert_sink(stream_jobs.fanout_stream(flows), run + "/fanout", run + "/ck", available_now=True)
-    q.awaitTermination()
-    latest = msg.latest_rows(spark.read.parquet(run + "/fanout"), ["src_ip", "dst_ip", "timestamp"])
-    got = latest.select(F.col("cnt").cast("long").alias("cnt"), "src_ip", "dst_ip", "timestamp")
-    assert spark.read.parquet(run + "/fanout").select("batch_id").distinct().count() == 3
+    ports = stream_jobs.fanout_stream(flows)
+    msg.start_file_sink(ports, run + "/ports", run + "/ck", available_now=True).awaitTermination()
+    assert len(os.listdir(run + "/ck/commits")) >= 2 * 3  # with a checksum each
+    published = spark.read.parquet(run + "/ports")
+    assert published.count() == published.distinct().count()
+    got = stream_jobs.fanout_counts(published)
     assert _table(got) == _table(flow_ops.port_fanout(_batch_flows(spark)).select(*got.columns))
 
 
+def test_syn_sources_count_once_across_batches(spark, scratch):
+    # Made-up flood: two sources come again in the second batch.
+    inbox, run = os.path.join(scratch, "inbox"), os.path.join(scratch, "run")
+    for sources in (["a", "b", None], ["b", "a", "c", "c"]):
+        flows = [json.dumps({"src_ip": ip, "dst_ip": "t", "timestamp": 60, "protocol": 6, "tcp_flags": 2, "packet_count": 2}) for ip in sources]
+        rows = [(None, bytearray(f.encode()), "flows", 0, i, None, 0) for i, f in enumerate(flows)]
+        spark.createDataFrame(rows, msg.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        decoded = msg.valid_flows(msg.parse_flow_messages(msg.replay_messages(spark, inbox)))
+        msg.start_upsert_sink(stream_jobs.syn_rates_stream(decoded), run + "/syn", run + "/ck", available_now=True).awaitTermination()
+    latest = msg.latest_rows(spark.read.parquet(run + "/syn"), ["dst_ip", "src_ip", "timestamp"])
+    assert [tuple(r) for r in stream_jobs.syn_rates(latest).collect()] == [("t", 60, 7, 3, 14)]
+
+
 def test_source_rates_equal_batch(spark):
     streamed = stream_jobs.stream_source_rates(spark, data_dir("sf0.01"))
     f = _batch_flows(spark).where("src_ip IS NOT NULL AND timestamp IS NOT NULL")
