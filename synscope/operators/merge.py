@@ -6,12 +6,13 @@ for tags, latest ``tagged_at`` then larger ``tag_id``).  Taking a maximum is
 associative, commutative and idempotent, so merging batches of any size in
 any order gives the same table, and merging a batch twice changes nothing.
 
-The target is a folder of numbered snapshots; each merge reads the newest
-complete snapshot, reduces it together with the batch in one aggregation
-(partial ``max`` per task before the shuffle, so a hot key costs one row
-per task) and writes the next snapshot.  A merge that dies mid-write leaves
-no ``_SUCCESS`` marker and the previous snapshot stays current, so a
-restarted job simply merges the batch again.
+The target's rows lie in buckets by the hash of their key. A merge reads and
+rewrites only the buckets that the batch reaches: it reduces them together
+with the batch in one aggregation (partial ``max`` per task before the
+shuffle, so a hot key costs one row per task), writes them to a new folder
+and then commits a manifest that says where each bucket lies. A merge that
+dies before that leaves the table as it was, and a restarted job simply
+merges the batch again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from synscope.schemas import FLOW_COLUMNS, FLOW_KEY
 
 SNAPSHOT_PREFIX = "snapshot="
+# Buckets of a new table. More of them suit large tables and small batches.
+BUCKETS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,11 +53,19 @@ def snapshot_path(target: str, number: int) -> str:
     return f"{target.rstrip('/')}/{SNAPSHOT_PREFIX}{number:08d}"
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    snaps = committed_snapshots(spark, target)
-    if not snaps:
-        return None
-    return spark.read.parquet(snapshot_path(target, snaps[-1]))
+def bucket_folders(spark: SparkSession, target: str) -> dict[int, str]:
+    """Where each bucket of the table lies, from its newest manifest; one entry per bucket."""
+    committed = committed_snapshots(spark, f"{target}/manifest")
+    if not committed:
+        return {}
+    return dict(spark.read.parquet(snapshot_path(f"{target}/manifest", committed[-1])).collect())
+
+
+def read_buckets(spark: SparkSession, folders: list[str], like: DataFrame) -> DataFrame:
+    """The rows in ``folders`` with the columns of ``like``."""
+    if not folders:
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(*folders)
 
 
 def reduce_latest(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -75,16 +86,25 @@ def merge_batch(
     batch: DataFrame,
     key: list[str],
     order: list[str],
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``target`` and return the new table."""
-    current = read_current(spark, target)
-    rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    merged = reduce_latest(rows, key, order)
-    snaps = committed_snapshots(spark, target)
-    nxt = (snaps[-1] + 1) if snaps else 1
-    out = snapshot_path(target, nxt)
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Merge ``batch`` into the keyed table at ``target`` and return the new table.
+
+    A table keeps the number of ``buckets`` it began with; pass the same one.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int").alias("key_bucket")
+    folders = bucket_folders(spark, target)
+    reached = [r["key_bucket"] for r in batch.select(bucket).distinct().collect()]  # at most one row per bucket
+    if reached:
+        current = read_buckets(spark, [folders[b] for b in reached if b in folders], batch)
+        merged = reduce_latest(current.unionByName(batch), key, order).select("*", bucket).hint("rebalance", "key_bucket")
+        number = max(committed_snapshots(spark, f"{target}/manifest"), default=0) + 1
+        rows = snapshot_path(f"{target}/rows", number)
+        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(rows)
+        folders |= {b: f"{rows}/key_bucket={b}" for b in reached}
+        manifest = spark.createDataFrame([*folders.items()], "key_bucket int, folder string")
+        manifest.coalesce(1).write.mode("overwrite").parquet(snapshot_path(f"{target}/manifest", number))
+    return read_buckets(spark, [*folders.values()], batch)
 
 
 FLOW_WINNER_ORDER = ["packet_count", "byte_count", "used"]

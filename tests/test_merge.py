@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from synscope.operators.merge import merge_flows, merge_tags
+from synscope.operators.merge import bucket_folders, merge_batch, merge_flows, merge_tags, snapshot_path
 from tests.conftest import data_dir
 
 
@@ -52,6 +52,22 @@ def test_tag_merge_idempotent(spark, scratch):
     assert _table(merge_tags(spark, os.path.join(scratch, "u"), half[0])) == once
 
 
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
+    # Made-up rows: 200 keys, then one of them again.
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k long, v long")
+    merge_batch(spark, scratch, rows(*[(k, 0) for k in range(200)]), ["k"], ["v"])
+    before = bucket_folders(spark, scratch)
+    got = merge_batch(spark, scratch, rows((7, 1)), ["k"], ["v"])
+    after = bucket_folders(spark, scratch)
+    assert len(before) == 16 and sum(after[b] != before[b] for b in before) == 1
+    expected = [(k, int(k == 7)) for k in range(200)]
+    assert sorted(tuple(r) for r in got.collect()) == expected
+    # Rows of a merge that stopped before its manifest was written don't count.
+    rows((8, 9)).write.parquet(f"{snapshot_path(f'{scratch}/rows', 3)}/key_bucket=0")
+    assert sorted(tuple(r) for r in merge_batch(spark, scratch, rows(), ["k"], ["v"]).collect()) == expected
+    assert sorted(tuple(r) for r in merge_batch(spark, scratch, rows((7, 0)), ["k"], ["v"]).collect()) == expected
+
+
 def test_current_tags_equals_merge(spark, scratch):
     from synscope.operators.labels import current_tags
 
