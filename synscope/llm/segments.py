@@ -23,7 +23,7 @@ NO_PAIR = 2**62
 GROUP = 4096
 # Texts are worked on in batches of so many; a coder keeps about so many words and pieces.
 BATCH = 256
-KEPT = 100_000
+KEPT = 250_000
 
 
 class PairRanks:
