@@ -16,7 +16,7 @@ from synscope.operators import classify as clf
 from synscope.operators import evaluation as ev
 from synscope.operators import flows as flow_ops
 from synscope.operators import labels as lab
-from synscope.schemas import FEATURE_COLUMNS, SCORED_COLUMNS
+from synscope.schemas import FEATURE_COLUMNS, NUM_FEATURES, SCORED_COLUMNS
 from synscope.session import new_run_dir
 from synscope.sources import samples as smp
 from synscope.sources.json_lines import read_line_files
@@ -65,14 +65,14 @@ def dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ naive Bayes
 
-def prepared_samples(spark: SparkSession, sample_lines: DataFrame, run: str) -> DataFrame:
+def prepared_samples(spark: SparkSession, sample_lines: DataFrame, run: str, width: int = NUM_FEATURES) -> DataFrame:
     """Parse and split once; store the samples partitioned by part under ``run``.
 
     Training passes over the train part several times and scoring reads the
     test part; both read the stored table (pruned to their partition), so
     the text is parsed once.
     """
-    parted = clf.assign_split(smp.labelled_samples(sample_lines))
+    parted = clf.assign_split(smp.labelled_samples(sample_lines, width))
     parted.write.mode("overwrite").partitionBy("split").parquet(f"{run}/samples")
     return spark.read.parquet(f"{run}/samples")
 
@@ -249,18 +249,22 @@ ALGORITHM_TITLES = {clf.NAIVE_BAYES: "NaiveBayes", clf.LOGISTIC: "LogisticRegres
 SELECTION = "algorithm string, test_rows long, test_correct long, holdout_rows long, holdout_correct long, selected boolean"
 
 
-def select_model(spark: SparkSession, sample_lines: DataFrame, run: str, algorithms: list[str] | None = None) -> DataFrame:
+def select_model(
+    spark: SparkSession, sample_lines: DataFrame, run: str, algorithms: list[str] | None = None, width: int = NUM_FEATURES
+) -> DataFrame:
     """Train the named algorithms (all by default), select the best on the test part and confirm it on the holdout part.
 
-    Only samples labelled 0 or 1 take part. Writes ``invalid_lines/``,
-    ``rejected/`` (how many samples have which other label) and ``model/`` (the
-    selected one) under ``run``. Ties go to naive Bayes, then to logistic
+    Only samples of ``width`` features labelled 0 or 1 take part. Writes
+    ``invalid_lines/``, ``other_width/`` (samples of another width), ``rejected/``
+    (how many samples have which other label) and ``model/`` (the selected one)
+    under ``run``. Ties go to naive Bayes, then to logistic
     regression. The holdout part is counted for every algorithm, but neither
     training nor selection sees it.
     """
     named = {clf.algorithm_for(name) for name in algorithms or ALGORITHM_TITLES.values()}
     _write_invalid(spark, sample_lines, run)
-    stored = prepared_samples(spark, sample_lines, run)
+    smp.other_width_samples(sample_lines, width).write.mode("overwrite").parquet(f"{run}/other_width")
+    stored = prepared_samples(spark, sample_lines, run, width)
     clf.rejected_labels(stored).groupBy("label").count().write.mode("overwrite").parquet(f"{run}/rejected")
     stored = clf.binary_only(stored)
     models, counts = {}, {}
@@ -276,8 +280,12 @@ def select_model(spark: SparkSession, sample_lines: DataFrame, run: str, algorit
 
 
 def select_model_from_files(spark: SparkSession, paths: list[str], run: str, algorithms: str = "") -> DataFrame:
-    """:func:`select_model` for sample files on disk; ``algorithms`` are separated by commas."""
-    return select_model(spark, read_line_files(spark, paths), run, [a for a in algorithms.split(",") if a])
+    """:func:`select_model` for sample files on disk, as wide as their widest sample.
+
+    ``algorithms`` are separated by commas.
+    """
+    lines = read_line_files(spark, paths)
+    return select_model(spark, lines, run, [a for a in algorithms.split(",") if a], smp.sample_width(lines))
 
 
 def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:

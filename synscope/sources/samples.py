@@ -117,10 +117,53 @@ def invalid_sample_lines(sample_lines: DataFrame) -> DataFrame:
     return bad[0].unionByName(bad[1]).select("file_name", "line_no", "line")
 
 
+def sparse_samples(sample_lines: DataFrame) -> DataFrame:
+    """Valid LibSVM lines of any width, as ``(file_name, line_no, label, indices, values)``.
+
+    Indices are 1-based and strictly ascending; a line may name as many as it likes.
+    """
+    t = _trimmed(F.col("line"))
+    words = F.split(t, " +", -1)
+    pairs = F.slice(words, F.lit(2), F.size(words))
+    part = lambda i, kind: F.transform(pairs, lambda pair: F.split_part(pair, F.lit(":"), F.lit(i)).try_cast(kind))
+    parsed = sample_lines.where(F.col("file_name").endswith(".libsvm") & ~_skipped(t)).select(
+        "file_name", "line_no", F.element_at(words, 1).alias("_label"), pairs.alias("_pairs"), part(1, "int").alias("indices"), part(2, "double").alias("values")
+    )
+    before = lambda i: F.coalesce(F.get("indices", i - 1), F.lit(0))
+    ascending = F.forall(F.transform("indices", lambda x, i: x > before(i)), lambda rises: F.coalesce(rises, F.lit(False)))
+    valid = F.col("_label").rlike(f"^{NUMBER}$") & F.forall("_pairs", lambda pair: pair.rlike(_LIBSVM_PAIR)) & ascending
+    return parsed.where(valid).select("file_name", "line_no", F.col("_label").try_cast("double").alias("label"), "indices", "values")
+
+
+def spread_out(samples: DataFrame, width: int) -> DataFrame:
+    """Sparse samples as ``features`` arrays of ``width`` values, zero where no index names one."""
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    last = F.coalesce(F.get("indices", F.size("indices") - 1), F.lit(0))
+    gap = lambda x, i: x - F.coalesce(F.get("indices", i - 1), F.lit(0)) - 1
+    runs = F.transform("indices", lambda x, i: F.concat(zeros(gap(x, i)), F.array(F.get("values", i))))
+    features = F.concat(F.flatten(runs), zeros(F.lit(width) - last))
+    return samples.where(last <= width).select("file_name", "line_no", "label", features.alias("features"))
+
+
+def sample_width(sample_lines: DataFrame) -> int:
+    """The most features that a valid sample of either format has."""
+    sparse = sparse_samples(sample_lines).agg(F.max(F.array_max("indices"))).first()[0]
+    dense = dense_samples(sample_lines).agg(F.max(F.size("features"))).first()[0]
+    return max(sparse or 0, dense or 0)
+
+
 def labelled_samples(sample_lines: DataFrame, width: int = NUM_FEATURES) -> DataFrame:
     """All valid samples of both formats that carry ``width`` features."""
-    both = libsvm_samples(sample_lines).unionByName(dense_samples(sample_lines))
-    return both.where(F.size("features") == width)
+    # For few features, one regular expression per line is quickest.
+    sparse = libsvm_samples(sample_lines) if width == NUM_FEATURES else spread_out(sparse_samples(sample_lines), width)
+    return sparse.unionByName(dense_samples(sample_lines).where(F.size("features") == width))
+
+
+def other_width_samples(sample_lines: DataFrame, width: int = NUM_FEATURES) -> DataFrame:
+    """Valid samples that :func:`labelled_samples` leaves out, with the width they need."""
+    sparse = sparse_samples(sample_lines).select("file_name", "line_no", F.coalesce(F.array_max("indices"), F.lit(0)).alias("width"))
+    dense = dense_samples(sample_lines).select("file_name", "line_no", F.size("features").alias("width"))
+    return sparse.where(F.col("width") > width).unionByName(dense.where(F.col("width") != width))
 
 
 def read_libsvm_files(spark: SparkSession, path: str, num_features: int = NUM_FEATURES) -> DataFrame:

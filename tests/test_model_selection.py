@@ -56,6 +56,16 @@ def test_named_algorithms_only(spark, lines, scratch):
         detection_jobs.select_model(spark, lines, scratch, ["forest"])
 
 
+@pytest.mark.parametrize("width", [3, 5000])
+def test_samples_of_another_width_train_and_score(spark, scratch, width):
+    # Made-up samples: the first feature is large for one label, the last for the other.
+    rows = [("made-up.libsvm", i, f"{i % 2} 1:{9 - 8 * (i % 2)} {width}:{1 + 8 * (i % 2)}") for i in range(100)] + [("made-up.txt", 1, "1,1 2")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    found = _rows(detection_jobs.select_model(spark, lines, scratch, ["NaiveBayes"], width))["NaiveBayes"]
+    assert 0 < found["test_rows"] == found["test_correct"]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/other_width").collect()] == [("made-up.txt", 1, 2)]
+
+
 def test_files_and_names_from_the_command_line(spark, lines, scratch):
     with open(os.path.join(scratch, "own.txt"), "w") as file:
         file.writelines(r["line"] + "\n" for r in lines.orderBy("line_no").collect())
