@@ -262,7 +262,7 @@ def select_model(
     training nor selection sees it.
     """
     named = {clf.algorithm_for(name) for name in algorithms or ALGORITHM_TITLES.values()}
-    _write_invalid(spark, sample_lines, run)
+    smp.unreadable_sample_lines(sample_lines).write.mode("overwrite").parquet(f"{run}/invalid_lines")
     smp.other_width_samples(sample_lines, width).write.mode("overwrite").parquet(f"{run}/other_width")
     stored = prepared_samples(spark, sample_lines, run, width)
     clf.rejected_labels(stored).groupBy("label").count().write.mode("overwrite").parquet(f"{run}/rejected")

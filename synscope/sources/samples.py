@@ -117,22 +117,34 @@ def invalid_sample_lines(sample_lines: DataFrame) -> DataFrame:
     return bad[0].unionByName(bad[1]).select("file_name", "line_no", "line")
 
 
-def sparse_samples(sample_lines: DataFrame) -> DataFrame:
-    """Valid LibSVM lines of any width, as ``(file_name, line_no, label, indices, values)``.
-
-    Indices are 1-based and strictly ascending; a line may name as many as it likes.
-    """
+def _parse_sparse(sample_lines: DataFrame) -> DataFrame:
     t = _trimmed(F.col("line"))
     words = F.split(t, " +", -1)
     pairs = F.slice(words, F.lit(2), F.size(words))
     part = lambda i, kind: F.transform(pairs, lambda pair: F.split_part(pair, F.lit(":"), F.lit(i)).try_cast(kind))
     parsed = sample_lines.where(F.col("file_name").endswith(".libsvm") & ~_skipped(t)).select(
-        "file_name", "line_no", F.element_at(words, 1).alias("_label"), pairs.alias("_pairs"), part(1, "int").alias("indices"), part(2, "double").alias("values")
+        "file_name", "line_no", "line", F.element_at(words, 1).alias("_label"), pairs.alias("_pairs"), part(1, "int").alias("indices"), part(2, "double").alias("values")
     )
     before = lambda i: F.coalesce(F.get("indices", i - 1), F.lit(0))
     ascending = F.forall(F.transform("indices", lambda x, i: x > before(i)), lambda rises: F.coalesce(rises, F.lit(False)))
     valid = F.col("_label").rlike(f"^{NUMBER}$") & F.forall("_pairs", lambda pair: pair.rlike(_LIBSVM_PAIR)) & ascending
-    return parsed.where(valid).select("file_name", "line_no", F.col("_label").try_cast("double").alias("label"), "indices", "values")
+    return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+
+
+def sparse_samples(sample_lines: DataFrame) -> DataFrame:
+    """Valid LibSVM lines of any width, as ``(file_name, line_no, label, indices, values)``.
+
+    Indices are 1-based and strictly ascending; a line may name as many as it likes.
+    """
+    label = F.col("_label").try_cast("double").alias("label")
+    return _parse_sparse(sample_lines).where("_valid").select("file_name", "line_no", label, "indices", "values")
+
+
+def unreadable_sample_lines(sample_lines: DataFrame) -> DataFrame:
+    """Lines of either format that are no sample of any width, with their text."""
+    sparse = _parse_sparse(sample_lines).where("NOT _valid")
+    dense = _parse(sample_lines, ".txt").where("NOT _skipped AND NOT _valid")
+    return sparse.select("file_name", "line_no", "line").unionByName(dense.select("file_name", "line_no", "line"))
 
 
 def spread_out(samples: DataFrame, width: int) -> DataFrame:
