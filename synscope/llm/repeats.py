@@ -15,7 +15,7 @@ from synscope.llm.frames import SMALLEST_ID, document_id, pack, stored, unpack
 
 MIN_BYTES = 50
 # An anchor is so many bytes of each string of MIN_BYTES: those with the lowest hash.
-ANCHOR_BYTES = 10
+ANCHOR_BYTES = 8
 # Text that one group of anchors is meant to cover.
 GROUP_BYTES = 1_500_000
 # Text in which the anchors that many fragments share are looked for.
@@ -24,14 +24,19 @@ SAMPLE_BYTES = 16_000_000
 PORTION_BYTES = 8_000_000
 # Fragments whose suffixes are sorted at once, more only where one anchor has more.
 SORTED_FRAGMENTS = 4000
+# Suffixes in maximal repeats that are looked at together, more only where one repeat has more.
+REPEATED_SUFFIXES = 500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.empty(0, np.uint64)
 
 
-def rolling_hashes(text: bytes, size: int) -> np.ndarray:
+def rolling_hashes(text: bytes | pa.Buffer, size: int) -> np.ndarray:
     """A hash of each string of ``size`` bytes."""
-    hashes, done = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    if size >= 8 and len(text) >= 8:  # eight bytes are one number
+        hashes, done = np.ndarray(len(text) - 7, "<u8", text, strides=1).astype(np.uint64), 8
+    else:
+        hashes, done = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
     while done < size:  # hashes of up to twice as many bytes each time
         step = min(done, size - done)
         hashes = (hashes[: len(hashes) - step] * _MIX) ^ (hashes[step:] + (hashes[step:] >> np.uint64(29)))
@@ -84,6 +89,37 @@ def anchored_fragments(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_
     return lowest[starts], starts, ends
 
 
+def on_end(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all binary ``texts`` in a row, and where each text starts and the last one ends."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1].astype(np.int64)
+    return texts.buffers()[2][bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def fragment_anchors(fragments: pa.Array, size: int = MIN_BYTES, anchor: int = ANCHOR_BYTES, crowded: np.ndarray = _NONE) -> np.ndarray:
+    """The anchors by which :func:`anchored_fragments` cut these fragments.
+
+    All strings of ``size`` bytes in a fragment have the same anchor, so it is
+    the lowest hash in the whole fragment.
+    """
+    found = [_NONE]
+    for first in range(0, len(fragments), SORTED_FRAGMENTS):
+        text, bounds = on_end(fragments.slice(first, SORTED_FRAGMENTS))
+
+        def lowest(anchor: int) -> np.ndarray:
+            # Strings that begin in one fragment and end in the next are in the parts between.
+            parts = np.stack([bounds[:-1], bounds[1:] - anchor + 1], axis=1).ravel()[:-1]
+            return np.minimum.reduceat(rolling_hashes(text, anchor), parts)[::2]
+
+        anchors = lowest(anchor)
+        for longer in ((anchor + size) // 2, size) if len(crowded) else ():
+            full = np.isin(anchors, crowded)
+            if not full.any():
+                break
+            anchors = np.where(full, lowest(longer), anchors)
+        found.append(anchors)
+    return np.concatenate(found)
+
+
 def crowded_anchors(docs: DataFrame, size: int, min_bytes: int = MIN_BYTES) -> np.ndarray:
     """Anchors that over ``GROUP_BYTES`` of different fragments are likely to share, sorted.
 
@@ -110,20 +146,21 @@ def crowded_anchors(docs: DataFrame, size: int, min_bytes: int = MIN_BYTES) -> n
     return np.sort(np.array([r["anchor"] for r in crowded.select("anchor").collect()], np.int64).view(np.uint64))
 
 
-def suffix_array(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def suffix_array(texts: list[bytes] | pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted suffixes of all texts that share their first ``size`` bytes with others, with common prefixes.
 
     Suffixes whose first ``size`` bytes have a hash of their own can't share them.
     Returns for each suffix its text, its start, the byte before it (-1 at the
     start of a text) and the length of the prefix it shares with the next one.
     """
-    lengths = np.array([len(t) for t in texts])
+    joined, bounds = on_end(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.binary()))
+    lengths = np.diff(bounds)
     per_text = lengths - size + 1
     owner = np.repeat(np.arange(len(texts)), per_text)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     widest = int(lengths.max())
-    whole = np.frombuffer(b"".join(texts) + bytes(widest), np.uint8)
-    at = (np.cumsum(lengths) - lengths)[owner] + start
+    whole = np.frombuffer(joined.to_pybytes() + bytes(widest), np.uint8)
+    at = bounds[owner] + start
     _, same, copies = np.unique(rolling_hashes(whole.tobytes(), size)[at], return_inverse=True, return_counts=True)
     often = copies[same] > 1
     owner, start, at = owner[often], start[often], at[often]
@@ -163,27 +200,33 @@ def maximal_repeats(before: np.ndarray, shared: np.ndarray, size: int) -> Iterat
                 stack.append((first, length))
 
 
-def repeated_parts(ids: np.ndarray, fragments: list[bytes], min_bytes: int) -> np.ndarray:
+def repeated_parts(ids: np.ndarray, fragments: pa.Array, min_bytes: int) -> np.ndarray:
     """Rows (fragment, start in it, length) for what a fragment repeats from smaller ids.
 
     Fragments are shorter than twice ``min_bytes``, so the repeats in one overlap
     and make up a single part.
     """
-    kinds: dict[bytes, int] = {}
-    kind = np.array([kinds.setdefault(f, len(kinds)) for f in fragments])
+    coded = fragments.dictionary_encode()
+    kind, kinds = coded.indices.to_numpy(), coded.dictionary
     first = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(first, kind, ids)
     # Equal fragments are one text of the suffix array, which stands for the smallest id.
     low, high = np.full(len(kinds), np.iinfo(np.int64).max), np.zeros(len(kinds), np.int64)
-    owner, start, before, shared = suffix_array(list(kinds), min_bytes)
-    for begin, end, length in maximal_repeats(before, shared, min_bytes):
-        inside, at = owner[begin : end + 1], start[begin : end + 1]
-        later = first[inside] > first[inside].min()
+    owner, start, before, shared = suffix_array(kinds, min_bytes)
+    repeats = np.array([*maximal_repeats(before, shared, min_bytes)], np.int64).reshape(-1, 3)
+    portion = np.cumsum(repeats[:, 1] - repeats[:, 0] + 1) // REPEATED_SUFFIXES
+    for part in np.split(repeats, np.flatnonzero(np.diff(portion)) + 1) if len(repeats) else []:
+        begin, end, length = part.T
+        sizes = end - begin + 1
+        heads = np.cumsum(sizes) - sizes
+        suffix = np.arange(sizes.sum()) + np.repeat(begin - heads, sizes)
+        inside, at, length = owner[suffix], start[suffix], np.repeat(length, sizes)
+        later = first[inside] > np.repeat(np.minimum.reduceat(first[inside], heads), sizes)
         np.minimum.at(low, inside[later], at[later])
-        np.maximum.at(high, inside[later], at[later] + length)
+        np.maximum.at(high, inside[later], (at + length)[later])
     # The other equal fragments are repeated as a whole.
     copy = ids != first[kind]
-    low, high = np.where(copy, 0, low[kind]), np.where(copy, [len(f) for f in fragments], high[kind])
+    low, high = np.where(copy, 0, low[kind]), np.where(copy, pc.binary_length(fragments).to_numpy(), high[kind])
     found = np.flatnonzero(high)
     return np.stack([found, low[found], high[found] - low[found]], axis=1)
 
@@ -231,7 +274,7 @@ def dealt_fragments(docs: DataFrame, min_bytes: int = MIN_BYTES) -> tuple[DataFr
 
     def packed(group: int, table: pa.Table) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as out:
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=1))) as out:
             out.write_table(table)
         return pa.RecordBatch.from_arrays([pa.array([group], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["group", "fragments"])
 
@@ -283,8 +326,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         table = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in parcels["fragments"]]).combine_chunks()
         if key[0].as_py() >= groups:
             return table
-        lengths = pc.binary_length(table["fragment"]).to_numpy().astype(np.int64)
-        anchors = anchor_hashes(b"".join(table["fragment"].to_pylist()), min_bytes, anchor_bytes, crowded)[np.cumsum(lengths) - lengths]
+        fragments = table["fragment"].combine_chunks()
+        anchors = fragment_anchors(fragments, min_bytes, anchor_bytes, crowded)
         ids = table["id"].to_numpy()
         order = np.lexsort((ids, anchors))
         heads = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
@@ -297,7 +340,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         found = [np.empty((0, 3), np.int64)]
         for a, b in zip([0, *ends[:-1]], ends):
             rows = order[a:b]
-            part = repeated_parts(ids[rows], table["fragment"].take(pa.array(rows)).to_pylist(), min_bytes)
+            part = repeated_parts(ids[rows], fragments.take(pa.array(rows)), min_bytes)
             part[:, 0] = rows[part[:, 0]]
             found.append(part)
         row, at, length = np.concatenate(found).T

@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 import synscope.llm.repeats as repeats_module
-from synscope.llm.repeats import anchored_fragments, dealt_fragments, drop_repeated_passages, maximal_repeats, suffix_array
+from synscope.llm.repeats import anchored_fragments, dealt_fragments, drop_repeated_passages, fragment_anchors, maximal_repeats, suffix_array
 
 
 def plain(rows, size):
@@ -50,6 +51,15 @@ def test_fragments_hold_each_string_once():
     assert [k for a, b in zip(starts, ends) for k in range(a, b - 49)] == list(range(len(text) - 49))
 
 
+def test_fragments_keep_the_anchors_they_were_cut_by():
+    text = bytes(random.Random(4).choices(b"abc ", k=3000)) + b"ab" * 200
+    anchors, _, _ = anchored_fragments(text)
+    for crowded in (np.empty(0, np.uint64), np.unique(anchors)[::2]):
+        anchors, starts, ends = anchored_fragments(text, crowded=crowded)
+        fragments = pa.array([b"cut off", *[text[a:b] for a, b in zip(starts, ends)]], pa.binary())[1:]
+        assert fragment_anchors(fragments, crowded=crowded).tolist() == anchors.tolist()
+
+
 def test_removes_what_looking_up_every_string_finds(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices(["ka", "tö", "mi", "ren"], k=rng.randrange(1, 4)))
