@@ -100,7 +100,9 @@ def host_second_features(flows: DataFrame) -> DataFrame:
     f6 distinct source ports; f7 rows; f8 packets; f9 bytes.  All doubles.
     """
     keyed = flows.where(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
-    return keyed.groupBy("src_ip", "timestamp").agg(*feature_aggregates())
+    # Several distinct aggregates would shuffle each flow once per counted column,
+    # so the values that a source used in a second are gathered in sets here too.
+    return keyed.groupBy("src_ip", "timestamp").agg(*feature_aggregates(streaming=True))
 
 
 def _distinct(c: str, streaming: bool) -> Column:

@@ -90,6 +90,11 @@ def test_feature_streaming_form_matches_batch(spark):
     assert (batch.f1, batch.f2, batch.f3, batch.f5, batch.f6, batch.f7) == (8.0, 1.0, 2.0, 2.0, 3.0, 4.0)
 
 
+def test_features_shuffle_each_flow_once(spark):
+    plan = ops.host_second_features(_flows(spark, [{"src_ip": "a", "timestamp": 1}]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
 def test_preview_is_a_top_k_plan(spark):
     df = _flows(spark, [{"timestamp": i} for i in range(30)])
     plan = ops.flow_preview(df)._jdf.queryExecution().executedPlan().toString()
