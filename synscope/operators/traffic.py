@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from synscope.operators.components import connected_components
 from synscope.operators.labels import recognised_tags
 from synscope.schemas import FLOW_COLUMNS
+from synscope.session import new_run_dir
+from synscope.sources.sinks import write_and_reload
 
 HOUR = 3600
 BASELINE_HOURS = 24
@@ -204,6 +206,8 @@ def feature_drift(samples: DataFrame, traffic: DataFrame, width: int) -> DataFra
         traffic.select(F.posexplode("features").alias("place", "value"), none.alias("s"), one.alias("t"))
     )
     counted = values.groupBy((F.col("place") + 1).alias("feature"), "value").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
+    # Read three times below, and far smaller than the vectors it comes from.
+    counted = write_and_reload(samples.sparkSession, counted, new_run_dir(samples.sparkSession, "feature_values"))
     # Ranges of values that differ by less than half a percent.
     near = F.floor(F.signum("value") * F.log1p(F.abs("value")) * 256)
     add = lambda a, b: F.coalesce(a, none) + b

@@ -44,3 +44,9 @@ def test_drift_is_the_largest_gap_between_distributions(spark):
         assert abs(found[k + 1]["sample_mean"] - sum(r[k] for r in old) / 80) < 1e-6
     assert {r["distance"] for r in traffic.feature_drift(frame(old), frame(old), 2).collect()} == {0.0}
     assert [(r["traffic_rows"], r["distance"]) for r in traffic.feature_drift(frame(old), frame(old).limit(0), 2).collect()] == [(0, None)] * 2
+
+
+def test_drift_reads_the_traffic_once(spark):
+    frame = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
+    plan = traffic.feature_drift(frame, frame, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
