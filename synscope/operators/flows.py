@@ -9,6 +9,8 @@ key to one row per task before it is shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,15 +174,17 @@ def time_consistency(flows: DataFrame) -> DataFrame:
 def approx_port_fanout(flows: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct destination ports per (src_ip, UTC hour).
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge in the partial
-    aggregation, so a source sweeping thousands of ports never ships its
-    port list through the shuffle: each task sends one fixed-size sketch per
-    key.  ``rsd`` is the target relative standard deviation.
+    HyperLogLog sketches merge in the partial aggregation, so a source
+    sweeping thousands of ports never ships its port list through the shuffle:
+    each task sends one sketch per key.  A sketch of few ports takes a few
+    bytes, which matters because most sources use few ports in an hour.
+    ``rsd`` is the target relative standard deviation.
     """
+    precision = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     keyed = flows.where(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
     hour = (F.floor(F.col("timestamp") / 3600) * 3600).cast("long")
     return keyed.groupBy("src_ip", hour.alias("hour")).agg(
-        F.approx_count_distinct("dst_port", rsd).cast("long").alias("ports")
+        F.hll_sketch_estimate(F.hll_sketch_agg("dst_port", precision)).cast("long").alias("ports")
     )
 
 

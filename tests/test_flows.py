@@ -66,6 +66,12 @@ def test_approx_fanout_close_to_exact(spark):
     assert abs(got[18000] - 4000) <= 400
 
 
+def test_approx_fanout_keeps_small_sketches_of_few_ports(spark):
+    # Hash aggregation would hold a sketch of full size for every source and hour.
+    plan = ops.approx_port_fanout(_flows(spark, [{"src_ip": "s", "timestamp": 7, "dst_port": 9}]))._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
+
+
 def test_quantiles_are_present_values(spark):
     rows = [{"protocol": 6, "byte_count": v} for v in range(1, 1001)]
     r = ops.byte_quantiles(_flows(spark, rows)).first()
