@@ -8,9 +8,10 @@ any order gives the same table, and merging a batch twice changes nothing.
 
 The target's rows lie in buckets by the hash of their key. A merge reads and
 rewrites only the buckets that the batch reaches: it reduces them together
-with the batch in one aggregation (partial ``max`` per task before the
-shuffle, so a hot key costs one row per task), writes them to a new folder
-and then commits a manifest that says where each bucket lies. A merge that
+with the batch, writes them to a new folder and then commits a manifest that
+says where each bucket lies. The rows are dealt into pieces of moderate size
+first, and each piece is reduced before the pieces' winners meet. So no task
+sorts all rows of a large file, and a hot key costs one row per piece. A merge that
 dies before that leaves the table as it was, and a restarted job simply
 merges the batch again.
 """
@@ -80,6 +81,14 @@ def reduce_latest(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest]).select(*rows.columns)
 
 
+def reduce_in_pieces(rows: DataFrame, key: list[str], order: list[str], buckets: int = BUCKETS) -> DataFrame:
+    """As ``reduce_latest``, with ``key_bucket`` added; each task sorts a piece of a bucket instead of its input file."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int").alias("key_bucket")
+    # Adaptive execution splits the buckets into pieces, even within a key.
+    pieces = rows.select("*", bucket).hint("rebalance", buckets, "key_bucket").drop("key_bucket")
+    return reduce_latest(pieces, key, order).select("*", bucket)
+
+
 def merge_batch(
     spark: SparkSession,
     target: str,
@@ -97,7 +106,7 @@ def merge_batch(
     reached = [r["key_bucket"] for r in batch.select(bucket).distinct().collect()]  # at most one row per bucket
     if reached:
         current = read_buckets(spark, [folders[b] for b in reached if b in folders], batch)
-        merged = reduce_latest(current.unionByName(batch), key, order).select("*", bucket).hint("rebalance", "key_bucket")
+        merged = reduce_in_pieces(current.unionByName(batch), key, order, buckets)
         number = max(committed_snapshots(spark, f"{target}/manifest"), default=0) + 1
         rows = snapshot_path(f"{target}/rows", number)
         merged.write.mode("overwrite").partitionBy("key_bucket").parquet(rows)

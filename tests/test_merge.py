@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from synscope.operators.merge import bucket_folders, merge_batch, merge_flows, merge_tags, snapshot_path
+from synscope.operators.merge import bucket_folders, merge_batch, merge_flows, merge_tags, reduce_in_pieces, snapshot_path
 from tests.conftest import data_dir
 
 
@@ -68,6 +68,16 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
     assert sorted(tuple(r) for r in merge_batch(spark, scratch, rows((7, 0)), ["k"], ["v"]).collect()) == expected
 
 
+def test_rows_are_dealt_into_pieces_before_they_are_sorted(spark):
+    # Made-up rows: one key with most of the rows, and a null key.
+    rows = spark.createDataFrame([(1, v) for v in range(300)] + [(2, 5), (None, 1), (None, 3)], "k long, v long")
+    best = reduce_in_pieces(rows, ["k"], ["v"])
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first; a sort below the deal would hold a whole input file.
+    assert plan.count("Sort [") and plan.rindex("REBALANCE") > plan.rindex("Sort [")
+    assert {(r.k, r.v) for r in best.collect()} == {(1, 299), (2, 5), (None, 3)}
+
+
 def test_current_tags_equals_merge(spark, scratch):
     from synscope.operators.labels import current_tags
 
