@@ -104,7 +104,10 @@ def host_second_features(flows: DataFrame) -> DataFrame:
     keyed = flows.where(F.col("src_ip").isNotNull() & F.col("timestamp").isNotNull())
     # Several distinct aggregates would shuffle each flow once per counted column,
     # so the values that a source used in a second are gathered in sets here too.
-    return keyed.groupBy("src_ip", "timestamp").agg(*feature_aggregates(streaming=True))
+    # Few flows share a source and second: sets built before the shuffle would merge
+    # little and fill a task's memory, so the flows are brought together first.
+    together = keyed.repartition("src_ip", "timestamp")
+    return together.groupBy("src_ip", "timestamp").agg(*feature_aggregates(streaming=True))
 
 
 def _distinct(c: str, streaming: bool) -> Column:

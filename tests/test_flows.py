@@ -101,6 +101,12 @@ def test_features_shuffle_each_flow_once(spark):
     assert plan.count("Exchange") == 1 and "Expand" not in plan
 
 
+def test_feature_sets_are_built_after_the_shuffle(spark):
+    plan = ops.host_second_features(_flows(spark, [{"src_ip": "a", "timestamp": 1}]))._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first.
+    assert plan.index("Exchange") > plan.rindex("ObjectHashAggregate") > 0
+
+
 def test_preview_is_a_top_k_plan(spark):
     df = _flows(spark, [{"timestamp": i} for i in range(30)])
     plan = ops.flow_preview(df)._jdf.queryExecution().executedPlan().toString()
