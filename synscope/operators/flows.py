Exact dedup: sort shuffled flows instead of hashing them before the shuffle

Symptom: flow_exact_dedup spilled to disk when a task read a large part of a file.
Evidence: Each scan task kept a hash table of nearly all its rows, because few flows have copies. Over 33 million flows, with scan tasks of 128 MB and about 500 MB for each task, 2813 MB were spilled and a task took up to 671 MB.
Fix: Flows are shuffled as they are, and equal ones are counted next to each other in sorted order. Records so common that they would crowd one task are found by a short count of three columns first, and are still combined before the shuffle.
Effect: at 1 GB of input CPU 632 -> 539 s, shuffle 3.00 -> 2.91 GB, spill 2.42 -> 0.00 GB, read 0.80 -> 1.01 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 2685 -> 1868 s, shuffle 17.94 -> 17.32 GB, spill 15.36 -> 0.00 GB, read 4.80 -> 6.06 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 577 -> 482 s, shuffle 3.02 -> 2.92 GB, spill 2.41 -> 0.00 GB, read 0.80 -> 1.00 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 885 -> 218 MB.

@@ -131,13 +131,50 @@ def feature_aggregates(streaming: bool = False) -> list[Column]:
     ]
 
 
+# Fewer copies of a record than this burden no task, however small the table is.
+CROWD = 1000
+
+
 def exact_dedup(flows: DataFrame) -> DataFrame:
     """Distinct flow rows over all 18 fields with ``copies`` = input rows equal to each.
 
     Nulls compare equal.  Repeated exports collapse to one row; the sum of
     copies equals the input row count.
+
+    Few flows have copies, so combining them before the shuffle would only fill
+    each task's memory with distinct rows.  They are shuffled as they are, and
+    equal rows are counted next to each other in sorted order.  Records so
+    common that their copies would crowd one task are combined first.
+    """
+    place, crowded = _crowded_places(flows)
+    if not crowded:
+        return _count_sorted_copies(flows)
+    common = place.isin(crowded)
+    combined = flows.where(common).groupBy(*FLOW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return _count_sorted_copies(flows.where(~common)).unionByName(combined)
+
+
+def _count_sorted_copies(flows: DataFrame) -> DataFrame:
+    equal = Window.partitionBy(*FLOW_COLUMNS).orderBy("timestamp")
+    every = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = flows.select(*FLOW_COLUMNS, F.count(F.lit(1)).over(every).alias("copies"), F.row_number().over(equal).alias("_copy"))
+    return numbered.where("_copy = 1").drop("_copy")
+
+
+def _crowded_places(flows: DataFrame) -> tuple[Column, list[int]]:
+    """A hash that equal rows share, and its values that very common records may have.
+
+    Such a value has over a tenth of the rows that a task gets on average after
+    a shuffle, and at least ``CROWD``.  Three number columns tell records apart
+    well enough for this.
     """
-    return flows.groupBy(*FLOW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.pmod(F.xxhash64("timestamp", "src_port", "byte_count"), F.lit(100 * tasks))
+    sizes = flows.groupBy(place.alias("place")).count()
+    # The window runs over one row per value of the hash.
+    shares = sizes.select("*", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"))
+    crowded = shares.where((F.col("share") * 10 * tasks > 1) & (F.col("count") >= CROWD))
+    return place, [r["place"] for r in crowded.collect()]
 
 
 def utc_date(ts: Column) -> Column:

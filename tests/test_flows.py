@@ -58,6 +58,25 @@ def test_exact_dedup_copies(spark):
     assert got == [("", 2), ("a", 2), ("b", 1)]
 
 
+def test_exact_dedup_fills_no_tables_with_distinct_flows(spark):
+    found = ops.exact_dedup(_flows(spark, [{"timestamp": i, "src_port": i} for i in range(2000)] * 2))
+    assert "HashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.groupBy("copies").count().collect()] == [(2, 2000)]
+
+
+def test_exact_dedup_combines_very_common_flows_before_the_shuffle(spark):
+    empty, common = [{}] * 1900, [{"timestamp": 1, "src_ip": "a", "dst_mac": None}] * 1700
+    near = [{"timestamp": 1, "src_ip": "a", "dst_mac": "m"}, {"timestamp": 1, "src_ip": None}]
+    found = ops.exact_dedup(_flows(spark, empty + common + near + [{"timestamp": i} for i in range(2, 2000)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first.
+    assert plan.rindex("Exchange") < plan.index("partial_count")
+    copies = {(r.timestamp, r.src_ip, r.dst_mac): r.copies for r in found.collect()}
+    assert len(copies) == found.count() == 2002
+    assert (copies.pop((None, None, None)), copies.pop((1, "a", None))) == (1900, 1700)
+    assert set(copies.values()) == {1}
+
+
 def test_approx_fanout_close_to_exact(spark):
     rows = [{"src_ip": "s", "timestamp": 3600 * 5 + i % 3000, "dst_port": i} for i in range(4000)]
     rows += [{"src_ip": "s", "timestamp": 7, "dst_port": 9}]
